@@ -1,0 +1,20 @@
+"""Joins against dimension tables with a checked broadcast."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def join_dimension(facts: DataFrame, dimension: DataFrame, on, how: str = "inner",
+                   max_broadcast_rows: int = 5_000_000) -> DataFrame:
+    """Join a fact table with a dimension, broadcasting the dimension only when small.
+
+    The dimension's row count is measured first (a metadata-only count for a
+    Parquet table). Within ``max_broadcast_rows`` it is broadcast, so the fact side
+    is never shuffled; beyond it the join is left to a shuffled sort-merge join,
+    which adaptive execution can still split when keys are skewed.
+    """
+    if dimension.count() <= max_broadcast_rows:
+        return facts.join(F.broadcast(dimension), on, how)
+    return facts.join(dimension, on, how)

@@ -107,3 +107,53 @@ def snake_samples(decoded: DataFrame, keep) -> DataFrame:
     """Samples of snake records only: both snake clocks present (zero allowed)."""
     gen, ins = F.col("result_generation_time_ms"), F.col("min_insertion_time_ms")
     return decoded.where(gen.isNotNull() & ins.isNotNull()).select(*keep, (gen - ins).alias("latency_ms"))
+
+
+def _earliest(col: str) -> Column:
+    """Value of ``col`` on the earliest message by (timestamp, partition, offset)."""
+    return F.min_by(F.col(col), F.struct("timestamp", "partition", "offset"))
+
+
+def dedup_results(normalized: DataFrame) -> DataFrame:
+    """Collapse at-least-once deliveries: one row per (topic, campaign_id, window_end).
+
+    Fields come from the key's earliest message; ``copies`` counts its messages.
+    ``min_by`` is a mergeable aggregate, so a key delivered many times is combined
+    map-side before the shuffle.
+    """
+    keyed = normalized.where(F.col("campaign_id").isNotNull() & F.col("window_end").isNotNull())
+    order = F.struct("timestamp", "partition", "offset")
+    first = F.min_by(F.struct("views", "clicks", "ctr", "generation_ms", "insertion_ms"), order)
+    return (keyed.groupBy("topic", "campaign_id", "window_end")
+            .agg(first.alias("_f"), F.count(F.lit(1)).alias("copies"))
+            .select("topic", "campaign_id", "window_end", "_f.*", "copies"))
+
+
+def compare_engines(normalized: DataFrame, left_topic: str, right_topic: str,
+                    left: str = "spark", right: str = "flink") -> DataFrame:
+    """Compare two result topics window by window in one aggregation (no join).
+
+    Each topic's earliest message per (campaign_id, window_end) is picked with a
+    conditional ``min_by``; ``status`` is ``{left}_only``, ``{right}_only``, ``equal``
+    (views and clicks match) or ``differ``.
+    """
+    keyed = normalized.where(F.col("campaign_id").isNotNull() & F.col("window_end").isNotNull()
+                             & F.col("topic").isin(left_topic, right_topic))
+    order = F.struct("timestamp", "partition", "offset")
+    counts = F.struct("views", "clicks")
+
+    def side(topic: str) -> Column:
+        return F.min_by(counts, F.when(F.col("topic") == F.lit(topic), order))
+
+    agg = keyed.groupBy("campaign_id", "window_end").agg(
+        side(left_topic).alias("_l"), side(right_topic).alias("_r"),
+        F.count_if(F.col("topic") == F.lit(left_topic)).alias("_nl"),
+        F.count_if(F.col("topic") == F.lit(right_topic)).alias("_nr"))
+    same = F.col("_l.views").eqNullSafe(F.col("_r.views")) & F.col("_l.clicks").eqNullSafe(F.col("_r.clicks"))
+    status = (F.when(F.col("_nr") == 0, F.lit(f"{left}_only"))
+              .when(F.col("_nl") == 0, F.lit(f"{right}_only"))
+              .when(same, F.lit("equal")).otherwise(F.lit("differ")))
+    return agg.select("campaign_id", "window_end",
+                      F.col("_l.views").alias(f"{left}_views"), F.col("_l.clicks").alias(f"{left}_clicks"),
+                      F.col("_r.views").alias(f"{right}_views"), F.col("_r.clicks").alias(f"{right}_clicks"),
+                      status.alias("status"))

@@ -26,8 +26,8 @@ def result_records(spark: SparkSession, tables_dir: str, keep=MESSAGE_ROW, messa
 
 
 def normalized_results(spark: SparkSession, tables_dir: str, keep=MESSAGE_ROW,
-                       messages: DataFrame | None = None) -> DataFrame:
-    return res.normalize_results(result_records(spark, tables_dir, keep, messages), keep)
+                       messages: DataFrame | None = None, noise_filter: bool = True) -> DataFrame:
+    return res.normalize_results(result_records(spark, tables_dir, keep, messages, noise_filter), keep)
 
 
 def samples(spark: SparkSession, tables_dir: str, keep=("topic",), messages: DataFrame | None = None) -> DataFrame:

@@ -159,3 +159,4 @@ def latency_report_linear(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = stats.latency_stats(snake, ["file_name"], linear=(95, 99), median=True)
     return out.select("file_name", F.col("n").alias("count"), "mean", "median",
                       F.col("lin_p95").alias("p95"), F.col("lin_p99").alias("p99"))
+

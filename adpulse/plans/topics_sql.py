@@ -102,3 +102,8 @@ SELECT coalesce(s.campaign_id, f.campaign_id) AS campaign_id, coalesce(s.window_
             ELSE 'differ' END AS status
 FROM s FULL OUTER JOIN f ON s.campaign_id = f.campaign_id AND s.window_end = f.window_end
 """
+
+JSONL_SCAN_SQL = """
+SELECT file_name, regexp_replace(line, '\\r$', '') AS line
+FROM (SELECT DISTINCT file_name, line_no, line FROM capture_lines)
+"""

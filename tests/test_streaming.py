@@ -96,3 +96,31 @@ def test_stream_latency_by_minute(spark):
         lo, hi = bounds[key]
         assert lo <= r.sample_count <= hi
     assert {k for k, (lo, _) in bounds.items() if lo > 0} <= seen
+
+
+def test_late_audit_accounts_for_every_dropped_event(spark, tmp_path):
+    """Emitted counts plus the audited late events equal all events of every emitted window."""
+    from pyspark.sql import functions as F
+
+    from adpulse.operators import ctr as ctr_ops
+    from adpulse.plans.ctr import decoded_events
+    from adpulse.sources.topics import read_stream
+    from adpulse.streaming import ctr as stream_jobs
+    from adpulse.streaming import late
+
+    folder, run = tables_dir("odd"), str(tmp_path)
+    streams.replay_topic(spark, folder, "ad_messages", f"{run}/topic")
+    stream_jobs.run(stream_jobs.start_ctr_table(read_stream(spark, f"{run}/topic", 1), f"{run}/sink", f"{run}/ck"))
+    stream_jobs.run(late.start_late_audit(read_stream(spark, f"{run}/topic", 1), f"{run}/audit", f"{run}/ack"))
+    dropped = late.read_late(spark, f"{run}/audit")
+    assert dropped.count() > 0
+    keys = ["campaign_id", "window_end"]
+    everything = ctr_ops.window_counts(decoded_events(spark, folder)).select(
+        *keys, F.col("views").alias("all_views"), F.col("clicks").alias("all_clicks"))
+    lost = dropped.groupBy(*keys).agg(F.count_if(F.col("event_type") == "view").alias("lost_views"),
+                                      F.count_if(F.col("event_type") == "click").alias("lost_clicks"))
+    emitted = spark.read.parquet(f"{run}/sink")
+    joined = (emitted.join(everything, keys).join(lost, keys, "left").fillna(0, ["lost_views", "lost_clicks"]))
+    assert joined.count() == emitted.count()
+    assert joined.where((F.col("views") + F.col("lost_views") != F.col("all_views"))
+                        | (F.col("clicks") + F.col("lost_clicks") != F.col("all_clicks"))).count() == 0

@@ -114,12 +114,13 @@ def test_late_audit_accounts_for_every_dropped_event(spark, tmp_path):
     stream_jobs.run(late.start_late_audit(read_stream(spark, f"{run}/topic", 1), f"{run}/audit", f"{run}/ack"))
     dropped = late.read_late(spark, f"{run}/audit")
     assert dropped.count() > 0
-    keys = ["campaign_id", "window_end"]
-    everything = ctr_ops.window_counts(decoded_events(spark, folder)).select(
-        *keys, F.col("views").alias("all_views"), F.col("clicks").alias("all_clicks"))
-    lost = dropped.groupBy(*keys).agg(F.count_if(F.col("event_type") == "view").alias("lost_views"),
+    keys = ["campaign_key", "window_end"]
+    keyed = F.coalesce(F.col("campaign_id"), F.lit("<null campaign>")).alias("campaign_key")
+    everything = ctr_ops.window_counts(decoded_events(spark, folder)).select(keyed, "window_end",
+        F.col("views").alias("all_views"), F.col("clicks").alias("all_clicks"))
+    lost = dropped.groupBy(keyed, "window_end").agg(F.count_if(F.col("event_type") == "view").alias("lost_views"),
                                       F.count_if(F.col("event_type") == "click").alias("lost_clicks"))
-    emitted = spark.read.parquet(f"{run}/sink")
+    emitted = spark.read.parquet(f"{run}/sink").select(keyed, "window_end", "views", "clicks")
     joined = (emitted.join(everything, keys).join(lost, keys, "left").fillna(0, ["lost_views", "lost_clicks"]))
     assert joined.count() == emitted.count()
     assert joined.where((F.col("views") + F.col("lost_views") != F.col("all_views"))

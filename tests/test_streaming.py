@@ -109,7 +109,7 @@ def test_late_audit_accounts_for_every_dropped_event(spark, tmp_path):
     from adpulse.streaming import late
 
     folder, run = tables_dir("odd"), str(tmp_path)
-    streams.replay_topic(spark, folder, "ad_messages", f"{run}/topic")
+    streams.replay_topic(spark, folder, "ad_messages", f"{run}/topic", slice_by="30 seconds")
     stream_jobs.run(stream_jobs.start_ctr_table(read_stream(spark, f"{run}/topic", 1), f"{run}/sink", f"{run}/ck"))
     stream_jobs.run(late.start_late_audit(read_stream(spark, f"{run}/topic", 1), f"{run}/audit", f"{run}/ack"))
     dropped = late.read_late(spark, f"{run}/audit")

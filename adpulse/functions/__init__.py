@@ -6,6 +6,7 @@ from adpulse.functions.events import (
     ctr,
     decode_event_struct,
     event_time,
+    expand_once,
     floor_div,
     interval_ms,
     message_text,
@@ -16,6 +17,6 @@ from adpulse.functions.events import (
 )
 
 __all__ = [
-    "EVENT_FIELDS", "EVENT_SCHEMA", "ctr", "decode_event_struct", "event_time", "floor_div",
+    "EVENT_FIELDS", "EVENT_SCHEMA", "ctr", "decode_event_struct", "event_time", "expand_once", "floor_div",
     "interval_ms", "message_text", "millis", "tumbling_window", "window_end_ms", "window_time",
 ]

@@ -44,6 +44,17 @@ def message_text(col: str | Column = "value") -> Column:
     return _col(col).cast("string")
 
 
+def expand_once(struct: Column) -> Column:
+    """Expand a computed struct into top-level columns through a one-row generator.
+
+    Catalyst pushes a filter on a projected field below its projection and inlines
+    the expression, so a filter on a decoded field would decode every message a
+    second time. Fields produced by a generator are not inlined: the struct
+    (typically a JSON decode) is evaluated exactly once per row.
+    """
+    return F.inline(F.array(struct))
+
+
 def decode_event_struct(text: Column, schema: T.StructType = EVENT_SCHEMA) -> Column:
     """Permissive decode of one JSON object into the event struct.
 

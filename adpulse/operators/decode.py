@@ -14,7 +14,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from adpulse.functions.events import EVENT_FIELDS, EVENT_SCHEMA, decode_event_struct, event_time, message_text
+from adpulse.functions.events import (
+    EVENT_FIELDS,
+    EVENT_SCHEMA,
+    decode_event_struct,
+    event_time,
+    expand_once,
+    message_text,
+)
 
 MESSAGE_COLUMNS = ("topic", "partition", "offset", "timestamp")
 
@@ -42,39 +49,33 @@ REASONS = (
 
 def parse_events(messages: DataFrame, keep=MESSAGE_COLUMNS) -> DataFrame:
     """Permissive decode: one row per message with the six event fields and ``event_time``."""
-    e = decode_event_struct(message_text("value")).alias("e")
-    return (messages.select(*keep, e)
-            .select(*keep, *[F.col(f"e.{f}").alias(f) for f in EVENT_FIELDS])
+    return (messages.select(*keep, expand_once(decode_event_struct(message_text("value"))))
             .withColumn("event_time", event_time("event_time_ns")))
 
 
-def _strict_checks(text: Column):
-    """(decoded struct, reason column) for strict validation of one message text."""
-    j = F.from_json(text, _STRICT_SCHEMA)
-    keys = F.json_object_keys(text)
-    unknown = F.size(F.array_except(keys, F.array(*[F.lit(k) for k in EVENT_FIELDS])))
-    campaign_type = F.schema_of_variant(j["campaign_id"])
-    reason = (F.when(text.isNull(), REASONS[0])
-              .when(keys.isNull(), REASONS[1])
-              .when(unknown > 0, REASONS[2])
-              .when(F.coalesce(campaign_type, F.lit("")) != "STRING", REASONS[3])
-              .when(j["event_time_ns"].isNull(), REASONS[4])
-              .when(j["insertion_time_ms"].isNull(), REASONS[5]))
-    return j, reason
-
-
 def classify_events(messages: DataFrame, keep=MESSAGE_COLUMNS) -> DataFrame:
     """Strict validation of every message.
 
     Returns ``keep`` columns, the message ``value`` as text, ``reason`` (NULL when
-    the message is a valid event) and the decoded event fields with ``event_time``.
+    the message is a valid event, else the first failed check) and the decoded
+    event fields with ``event_time``. Each message is parsed once for its fields
+    and once for its key list.
     """
     text = message_text("value")
-    j, reason = _strict_checks(text)
-    fields = [j[f].alias(f) for f in EVENT_FIELDS if f != "campaign_id"]
-    return (messages.select(*keep, text.alias("value_text"), reason.alias("reason"),
-                            F.variant_get(j["campaign_id"], "$", "string").alias("campaign_id"), *fields)
-            .select(*keep, "value_text", "reason", *EVENT_FIELDS)
+    parsed = messages.select(*keep, expand_once(F.struct(
+        text.alias("value_text"), F.from_json(text, _STRICT_SCHEMA).alias("_j"),
+        F.json_object_keys(text).alias("_keys"))))
+    j, keys = F.col("_j"), F.col("_keys")
+    unknown = F.size(F.array_except(keys, F.array(*[F.lit(k) for k in EVENT_FIELDS])))
+    reason = (F.when(F.col("value_text").isNull(), REASONS[0])
+              .when(keys.isNull(), REASONS[1])
+              .when(unknown > 0, REASONS[2])
+              .when(F.coalesce(F.schema_of_variant(j["campaign_id"]), F.lit("")) != "STRING", REASONS[3])
+              .when(j["event_time_ns"].isNull(), REASONS[4])
+              .when(j["insertion_time_ms"].isNull(), REASONS[5]))
+    fields = [F.variant_get(j["campaign_id"], "$", "string").alias(f) if f == "campaign_id" else j[f].alias(f)
+              for f in EVENT_FIELDS]
+    return (parsed.select(*keep, "value_text", reason.alias("reason"), *fields)
             .withColumn("event_time", event_time("event_time_ns")))
 
 

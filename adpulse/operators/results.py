@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from adpulse.functions.events import expand_once
+
 SNAKE_FIELDS = ("campaign_id", "window_end_time", "views", "clicks", "ctr",
                 "result_generation_time_ms", "min_insertion_time_ms")
 CAMEL_FIELDS = ("campaignId", "windowEndTime", "resultGenerationTimeMs", "minInsertionTimeMs")
@@ -53,7 +55,8 @@ def is_result_line(text: Column) -> Column:
 
 def decode_results(df: DataFrame, text: Column, keep) -> DataFrame:
     """Decode the fields of both wire formats; absent, null or wrongly typed keys are NULL."""
-    r = F.from_json(text, _RESULT_SCHEMA)
+    parsed = df.select(*keep, expand_once(F.struct(F.from_json(text, _RESULT_SCHEMA).alias("_r"))))
+    r = F.col("_r")
     cols = []
     for f in RESULT_FIELDS:
         if f in _STRING_FIELDS:
@@ -61,7 +64,7 @@ def decode_results(df: DataFrame, text: Column, keep) -> DataFrame:
                                F.variant_get(r[f], "$", "string")).alias(f))
         else:
             cols.append(r[f].alias(f))
-    return df.select(*keep, *cols)
+    return parsed.select(*keep, *cols)
 
 
 def _missing_if(col: str, empty) -> Column:

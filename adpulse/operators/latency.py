@@ -24,13 +24,7 @@ from adpulse.operators import quantiles as q
 
 def moments(samples: DataFrame, by: Sequence[str], value: str = "latency_ms") -> DataFrame:
     """n, mean, sample standard deviation (0 for one sample), minimum and maximum."""
-    v = F.col(value)
-    return (samples.where(v.isNotNull()).groupBy(*by).agg(
-        F.count(v).alias("n"),
-        F.avg(v.cast("double")).alias("mean"),
-        F.coalesce(F.stddev_samp(v.cast("double")), F.lit(0.0)).alias("stdev"),
-        F.min(v).alias("min"),
-        F.max(v).alias("max")))
+    return q.moments_from_counts(q.value_counts(samples, by, value), by)
 
 
 def latency_stats(samples: DataFrame, by: Sequence[str], value: str = "latency_ms",
@@ -39,8 +33,12 @@ def latency_stats(samples: DataFrame, by: Sequence[str], value: str = "latency_m
     """Moments plus the requested order statistics per group.
 
     Adds ``p{N}`` (index rule) for each percent in ``index``, ``lin_p{N}`` for each
-    percent in ``linear`` and ``median`` when asked. Groups without samples give no row.
+    percent in ``linear`` and ``median`` when asked. The samples are read once into
+    a table of value counts; everything else is computed from it. Groups without
+    samples give no row.
     """
+    by = list(by)
+    counts = q.value_counts(samples, by, value)
     ranks = {}
     for pct in index:
         ranks[f"p{pct}"] = q.index_rank(pct)
@@ -51,26 +49,25 @@ def latency_stats(samples: DataFrame, by: Sequence[str], value: str = "latency_m
     if median:
         ranks["_med_lo"] = q.lower_middle
         ranks["_med_hi"] = q.upper_middle
-    by = list(by)
-    if ranks:
-        ordered = q.values_at_ranks(samples, by, value, ranks)
-        n = F.col("n")
-        for pct in linear:
-            lo, hi = F.col(f"_lin{pct}_lo"), F.col(f"_lin{pct}_hi")
-            ordered = ordered.withColumn(f"lin_p{pct}", lo + q.linear_fraction(n, pct) * (hi - lo))
-        if median:
-            ordered = ordered.withColumn("median", (F.col("_med_lo") + F.col("_med_hi")) / F.lit(2.0))
-        ordered = ordered.drop(*[c for c in ordered.columns if c.startswith("_")])
-        if not with_moments:
-            return ordered
-        stats = moments(samples, by, value)
-        if by:
-            return stats.join(ordered.drop("n"), by)
-        # Both sides hold exactly one row when there are samples, none otherwise.
-        one = F.lit(0).alias("_one")
-        return (stats.select(one, *stats.columns)
-                .join(ordered.drop("n").select(one, *ordered.drop("n").columns), "_one").drop("_one"))
-    return moments(samples, by, value)
+    if not ranks:
+        return q.moments_from_counts(counts, by)
+    ordered = q.values_at_ranks(counts, by, ranks)
+    n = F.col("n")
+    for pct in linear:
+        lo, hi = F.col(f"_lin{pct}_lo"), F.col(f"_lin{pct}_hi")
+        ordered = ordered.withColumn(f"lin_p{pct}", lo + q.linear_fraction(n, pct) * (hi - lo))
+    if median:
+        ordered = ordered.withColumn("median", (F.col("_med_lo") + F.col("_med_hi")) / F.lit(2.0))
+    ordered = ordered.drop(*[c for c in ordered.columns if c.startswith("_")])
+    if not with_moments:
+        return ordered
+    stats = q.moments_from_counts(counts, by)
+    if by:
+        return stats.join(ordered.drop("n"), by)
+    # Both sides hold exactly one row when there are samples, none otherwise.
+    one = F.lit(0).alias("_one")
+    rest = ordered.drop("n")
+    return stats.select(one, *stats.columns).join(rest.select(one, *rest.columns), "_one").drop("_one")
 
 
 def approx_percentiles(samples: DataFrame, by: Sequence[str], value: str = "latency_ms",

@@ -16,24 +16,59 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from adpulse.session import materialize
+
 BUCKET_BITS = 16
 
 RankFn = Callable[[Column], Column]
 
 
-def values_at_ranks(samples: DataFrame, by: Sequence[str], value: str, ranks: dict[str, RankFn]) -> DataFrame:
-    """Value at each named zero-based rank of every group, in ascending order with ties kept.
+def value_counts(samples: DataFrame, by: Sequence[str], value: str) -> DataFrame:
+    """How often each distinct value occurs per group: ``by``, ``_v``, ``_c``.
 
-    ``value`` must be an integral column; NULLs are ignored. ``ranks`` maps an output
-    column name to a function of the group size ``n`` returning a rank in ``[0, n)``.
-    Returns the ``by`` columns, ``n`` and one column per rank name; empty groups give no row.
+    The samples are read once; the (much smaller) count table is materialized in
+    the shared checkpoint folder because every statistic below reads it again.
+    NULL values are ignored.
     """
     keys = list(by) or ["_group"]
     data = samples if by else samples.withColumn("_group", F.lit(0))
     counts = (data.where(F.col(value).isNotNull())
               .groupBy(*keys, F.col(value).cast("long").alias("_v"))
-              .agg(F.count(F.lit(1)).alias("_c"))
-              .withColumn("_b", F.shiftright("_v", BUCKET_BITS)))
+              .agg(F.count(F.lit(1)).alias("_c")))
+    return materialize(counts)
+
+
+def moments_from_counts(counts: DataFrame, by: Sequence[str]) -> DataFrame:
+    """n, mean, sample standard deviation (0 for one sample), min and max from value counts.
+
+    The mean uses an exact decimal sum; the deviation is a second pass over the
+    counts around that mean, which stays accurate for large values.
+    """
+    keys = list(by) or ["_group"]
+    v, c = F.col("_v"), F.col("_c")
+    first = counts.groupBy(*keys).agg(
+        F.sum(c).alias("n"),
+        (F.sum(v.cast("decimal(38,0)") * c).cast("double")).alias("_sum"),
+        F.min(v).alias("min"), F.max(v).alias("max"))
+    first = first.withColumn("mean", F.col("_sum") / F.col("n"))
+    spread = (counts.join(first.select(*keys, "mean"), keys)
+              .groupBy(*keys).agg(F.sum(c * (v.cast("double") - F.col("mean")) ** 2).alias("_ss")))
+    out = first.join(spread, keys).select(
+        *keys, "n", "mean",
+        F.when(F.col("n") > 1, F.sqrt(F.col("_ss") / (F.col("n") - 1))).otherwise(F.lit(0.0)).alias("stdev"),
+        "min", "max")
+    return out if by else out.drop("_group")
+
+
+def values_at_ranks(counts: DataFrame, by: Sequence[str], ranks: dict[str, RankFn]) -> DataFrame:
+    """Value at each named zero-based rank of every group, in ascending order with ties kept.
+
+    ``counts`` comes from :func:`value_counts`. ``ranks`` maps an output column name
+    to a function of the group size ``n`` returning a rank in ``[0, n)``. Returns
+    the ``by`` columns, ``n`` and one column per rank name; empty groups give no row.
+    """
+    keys = list(by) or ["_group"]
+    counts = counts.withColumn("_b", F.shiftright("_v", BUCKET_BITS))
 
     # Rank the buckets of each group: one row per occupied bucket.
     bucket_order = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from adpulse.functions.events import ctr, floor_div, interval_ms
 from adpulse.operators.ctr import WATERMARK_DELAY, WINDOW_SIZE
+from adpulse.session import materialize
 
 DAY_MS = 86_400_000
 
@@ -57,7 +58,8 @@ def window_closes(events: DataFrame, size: str = WINDOW_SIZE, delay: str = WATER
                 F.struct(closes_upto.alias("k"), F.col(arrival).alias("a")))).alias("_x"))
              .groupBy(F.col("_x.k").alias("window_end_ms"))
              .agg(F.min("_x.a").alias("_first_arrival")))
-    return _suffix_min(keyed, "window_end_ms", "_first_arrival", "close_time")
+    # One row per window: materialized so the suffix minimum's branches share one scan.
+    return _suffix_min(materialize(keyed), "window_end_ms", "_first_arrival", "close_time")
 
 
 def label_late(events: DataFrame, size: str = WINDOW_SIZE, delay: str = WATERMARK_DELAY,

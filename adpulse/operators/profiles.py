@@ -17,9 +17,17 @@ def duplicate_messages(messages: DataFrame) -> DataFrame:
 
     One row per (topic, value) group with ``copies > 1``; the first copy is the
     earliest by (timestamp, partition, offset) and ``span_ms`` is last minus first.
+
+    Most messages are unique, so the first pass shuffles only a 64-bit hash and a
+    count per (topic, hash); only messages whose hash repeats are shuffled whole
+    and grouped by their exact bytes (which also separates hash collisions).
     """
+    valued = messages.where(F.col("value").isNotNull()).withColumn("_h", F.xxhash64("value"))
+    repeated = (valued.groupBy("topic", "_h").agg(F.count(F.lit(1)).alias("_n"))
+                .where(F.col("_n") > 1).select("topic", "_h"))
+    candidates = valued.join(repeated, ["topic", "_h"], "left_semi")
     order = F.struct("timestamp", "partition", "offset")
-    groups = (messages.where(F.col("value").isNotNull())
+    groups = (candidates
               .groupBy("topic", "value")
               .agg(F.count(F.lit(1)).alias("copies"),
                    F.min_by(F.struct("partition", "offset"), order).alias("_first"),

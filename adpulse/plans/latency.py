@@ -138,12 +138,16 @@ def latency_analyzer_report(spark: SparkSession, tables_dir: str, first: int = 1
 
 def capture_records(spark: SparkSession, tables_dir: str, noise_filter: bool = True,
                     lines: DataFrame | None = None) -> DataFrame:
-    """Decoded result records among captured console lines; each (file, line) once."""
+    """Decoded result records among captured console lines; each (file, line) once.
+
+    Copies of a (file, line number) are identical lines, so lines are filtered and
+    decoded first and only the small decoded records are shuffled to drop copies.
+    """
     raw = read_table(spark, tables_dir, "capture_lines") if lines is None else lines
-    once = raw.select("file_name", "line_no", "line").dropDuplicates(["file_name", "line_no"])
     text = F.col("line")
     keep = res.is_result_line(text) if noise_filter else (~text.rlike(r"^\s*$") & res.is_json_object(text))
-    return res.decode_results(once.where(keep), text, ("file_name", "line_no"))
+    decoded = res.decode_results(raw.where(keep), text, ("file_name", "line_no"))
+    return decoded.dropDuplicates(["file_name", "line_no"])
 
 
 def clean_result_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -21,3 +21,48 @@ SELECT file_name,
        n IS NOT NULL AND mean IS NOT NULL AND p99 IS NOT NULL AS readable
 FROM vals
 """
+
+# The nested report's statistics over each topic's first 1000 messages (the run clock,
+# which has no fixed value, is left out).
+FULL_REPORT_STATS_SQL = """
+WITH head AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY topic ORDER BY "timestamp", "partition", "offset") AS rn
+                 FROM result_messages) WHERE rn <= 1000
+), src AS (
+  SELECT topic, "partition", "offset", "timestamp", decode(value) AS t,
+         coalesce(t IS NOT NULL AND NOT regexp_matches(t, '^\\s*$') AND NOT starts_with(t, '[')
+                  AND NOT contains(t, 'Processed')
+                  AND CASE WHEN json_valid(t) THEN json_type(t) = 'OBJECT' ELSE false END, false) AS keep
+  FROM head
+), rec AS (
+  SELECT *,
+    CASE WHEN json_type(j, '$.window_end_time') = 'VARCHAR' THEN json_extract_string(j, '$.window_end_time') END
+      AS window_end_time,
+    CASE WHEN json_type(j, '$.windowEndTime') IN ('BIGINT', 'UBIGINT')
+         THEN TRY_CAST(json_extract_string(j, '$.windowEndTime') AS BIGINT) END AS "windowEndTime",
+    coalesce(nullif(CASE WHEN json_type(j, '$.result_generation_time_ms') IN ('BIGINT', 'UBIGINT')
+         THEN TRY_CAST(json_extract_string(j, '$.result_generation_time_ms') AS BIGINT) END, 0),
+         CASE WHEN json_type(j, '$.resultGenerationTimeMs') IN ('BIGINT', 'UBIGINT')
+         THEN TRY_CAST(json_extract_string(j, '$.resultGenerationTimeMs') AS BIGINT) END) AS gen,
+    coalesce(nullif(CASE WHEN json_type(j, '$.min_insertion_time_ms') IN ('BIGINT', 'UBIGINT')
+         THEN TRY_CAST(json_extract_string(j, '$.min_insertion_time_ms') AS BIGINT) END, 0),
+         CASE WHEN json_type(j, '$.minInsertionTimeMs') IN ('BIGINT', 'UBIGINT')
+         THEN TRY_CAST(json_extract_string(j, '$.minInsertionTimeMs') AS BIGINT) END) AS ins
+  FROM (SELECT *, t::JSON AS j FROM src WHERE keep)
+), samples AS (
+  SELECT topic, gen - ins AS latency_ms,
+         coalesce(CASE WHEN window_end_time <> '' THEN try_strptime(window_end_time, '%Y-%m-%d %H:%M:%S') END,
+                  make_timestamp("windowEndTime" * 1000)) AS window_end
+  FROM rec WHERE nullif(gen, 0) IS NOT NULL AND nullif(ins, 0) IS NOT NULL
+)
+SELECT topic, CAST(count(*) AS BIGINT) AS sample_count,
+       CAST(CASE WHEN count(DISTINCT window_end) > 0 THEN count(DISTINCT window_end) ELSE count(*) END AS BIGINT)
+         AS window_count,
+       avg(latency_ms) AS mean, median(latency_ms)::DOUBLE AS median, coalesce(stddev_samp(latency_ms), 0.0) AS stdev,
+       min(latency_ms) AS min, max(latency_ms) AS max,
+       list_sort(list(latency_ms))[count(*) * 50 // 100 + 1] AS p50,
+       list_sort(list(latency_ms))[count(*) * 95 // 100 + 1] AS p95,
+       list_sort(list(latency_ms))[count(*) * 99 // 100 + 1] AS p99,
+       CAST(45 AS BIGINT) AS collection_duration_s
+FROM samples GROUP BY topic
+"""

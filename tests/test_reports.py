@@ -66,3 +66,15 @@ def test_full_report_statistics(spark):
         lat = report.latency_ms
         assert lat.min <= lat.p50 <= lat.p95 <= lat.p99 <= lat.max
         assert report.collection_duration_s == 45
+
+
+@pytest.mark.parametrize("scale", ["sf0.1", "odd"])
+def test_full_report_matches_reference_sql(spark, scale):
+    from adpulse.plans.reports_sql import FULL_REPORT_STATS_SQL
+
+    folder = tables_dir(scale)
+    flat = latency_plans.full_reports(spark, folder).select(
+        "topic", "sample_count", "window_count", "latency_ms.mean", "latency_ms.median", "latency_ms.stdev",
+        "latency_ms.min", "latency_ms.max", "latency_ms.p50", "latency_ms.p95", "latency_ms.p99",
+        "collection_duration_s")
+    assert_same_rows(flat, duck(folder), FULL_REPORT_STATS_SQL)

@@ -28,7 +28,7 @@ from adpulse.session import materialize
 DAY_MS = 86_400_000
 
 
-def _suffix_min(keyed: DataFrame, key: str, val: str, out: str, block: int = DAY_MS) -> DataFrame:
+def _suffix_min(keyed: DataFrame, key: str, val: str, out: str, keep=(), block: int = DAY_MS) -> DataFrame:
     """``out`` = minimum of ``val`` over all rows with ``key >= `` this row's key."""
     blocked = keyed.withColumn("_blk", floor_div(key, block))
     inside = Window.partitionBy("_blk").orderBy(F.desc(key)).rowsBetween(Window.unboundedPreceding,
@@ -39,7 +39,7 @@ def _suffix_min(keyed: DataFrame, key: str, val: str, out: str, block: int = DAY
     blocks = (blocked.groupBy("_blk").agg(F.min(val).alias("_bmin"))
               .withColumn("_later", F.min("_bmin").over(later_blocks)))
     return (within.join(blocks.select("_blk", "_later"), "_blk")
-            .select(key, F.least("_in", "_later").alias(out)))
+            .select(key, *keep, F.least("_in", "_later").alias(out)))
 
 
 def window_closes(events: DataFrame, size: str = WINDOW_SIZE, delay: str = WATERMARK_DELAY,
@@ -54,12 +54,13 @@ def window_closes(events: DataFrame, size: str = WINDOW_SIZE, delay: str = WATER
     closes_upto = floor_div(floor_div("event_time_ns", 1_000_000) - F.lit(delay_ms), size_ms) * F.lit(size_ms)
     none = F.lit(None).cast("timestamp")
     keyed = (timed.select(F.explode(F.array(
-                F.struct(end_ms.alias("k"), none.alias("a")),
-                F.struct(closes_upto.alias("k"), F.col(arrival).alias("a")))).alias("_x"))
+                F.struct(end_ms.alias("k"), none.alias("a"), F.lit(True).alias("o")),
+                F.struct(closes_upto.alias("k"), F.col(arrival).alias("a"), F.lit(False).alias("o")))).alias("_x"))
              .groupBy(F.col("_x.k").alias("window_end_ms"))
-             .agg(F.min("_x.a").alias("_first_arrival")))
+             .agg(F.min("_x.a").alias("_first_arrival"), F.max("_x.o").alias("_occupied")))
     # One row per window: materialized so the suffix minimum's branches share one scan.
-    return _suffix_min(materialize(keyed), "window_end_ms", "_first_arrival", "close_time")
+    closes = _suffix_min(materialize(keyed), "window_end_ms", "_first_arrival", "close_time", ("_occupied",))
+    return closes.where(F.col("_occupied")).drop("_occupied")
 
 
 def label_late(events: DataFrame, size: str = WINDOW_SIZE, delay: str = WATERMARK_DELAY,

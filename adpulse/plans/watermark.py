@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adpulse.operators import ctr as ctr_ops
 from adpulse.operators import latency
 from adpulse.operators import watermark as wm
 from adpulse.plans.ctr import decoded_events
@@ -49,3 +50,33 @@ def replay_latency_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     stats = latency.latency_stats(samples, [], "latency_ms", index=(50, 95, 99), linear=(95, 99), median=True)
     return stats.select(F.col("n").alias("sample_count"), "mean", "median", "stdev", "min", "max",
                         "p50", "p95", "p99", "lin_p95", "lin_p99")
+
+
+def window_close_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each occupied 10-second window closed under the 5-second watermark (NULL if never)."""
+    use_utc(spark)
+    closes = wm.window_closes(decoded_events(spark, tables_dir))
+    return closes.select(F.timestamp_millis("window_end_ms").alias("window_end"), "close_time")
+
+
+def _backfill_messages(spark: SparkSession, tables_dir: str, style: str) -> DataFrame:
+    rows = wm.on_time_ctr(decoded_events(spark, tables_dir), on_zero_views="zero" if style == "camel" else "null")
+    clock = F.timestamp_millis("close_ms")
+    return ctr_ops.format_results(ctr_ops.stamp_results(rows, clock, "s" if style == "snake" else "ms"), style)
+
+
+def results_snake(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stream's results rebuilt in batch, in the first engine's snake wire format.
+
+    Each closed window is stamped with its close time (whole seconds, as that engine
+    publishes it) and its window end is UTC text.
+    """
+    use_utc(spark)
+    return _backfill_messages(spark, tables_dir, "snake")
+
+
+def results_camel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stream's results rebuilt in batch, in the second engine's camel wire format
+    (epoch-ms window end and clocks, 0.0 CTR without views)."""
+    use_utc(spark)
+    return _backfill_messages(spark, tables_dir, "camel")

@@ -63,3 +63,31 @@ SELECT CAST(count(*) AS BIGINT) AS sample_count, avg(latency_ms) AS mean,
        quantile_cont(latency_ms, 0.95) AS lin_p95, quantile_cont(latency_ms, 0.99) AS lin_p99
 FROM per_window HAVING count(*) > 0
 """
+
+WINDOW_CLOSE_TIMES_SQL = DECODED_EVENTS_SQL + _CLOSES + """
+SELECT make_timestamp(wend_ms * 1000) AS window_end, make_timestamp(close_us) AS close_time FROM closes
+"""
+
+_KEPT_COUNTS = """
+, kept AS (SELECT * FROM labelled WHERE close_us IS NOT NULL AND NOT late)
+, counts AS (
+  SELECT campaign_id, wend_ms, CAST(count_if(event_type = 'view') AS BIGINT) AS views,
+         CAST(count_if(event_type = 'click') AS BIGINT) AS clicks, min(insertion_time_ms) AS min_ins,
+         min(close_us) // 1000 AS close_ms
+  FROM kept GROUP BY campaign_id, wend_ms
+)
+"""
+
+RESULTS_SNAKE_SQL = DECODED_EVENTS_SQL + _CLOSES + _KEPT_COUNTS + """
+SELECT campaign_id, strftime(make_timestamp(wend_ms * 1000), '%Y-%m-%d %H:%M:%S') AS window_end_time,
+       views, clicks, CASE WHEN views = 0 THEN NULL ELSE clicks::DOUBLE / views END AS ctr,
+       close_ms // 1000 * 1000 AS result_generation_time_ms, min_ins AS min_insertion_time_ms
+FROM counts
+"""
+
+RESULTS_CAMEL_SQL = DECODED_EVENTS_SQL + _CLOSES + _KEPT_COUNTS + """
+SELECT campaign_id AS "campaignId", wend_ms AS "windowEndTime", views, clicks,
+       CASE WHEN views = 0 THEN 0.0 ELSE clicks::DOUBLE / views END AS ctr,
+       close_ms AS "resultGenerationTimeMs", min_ins AS "minInsertionTimeMs"
+FROM counts
+"""

@@ -11,6 +11,9 @@ CASES = [
     (plans.ctr_backfill, sql.CTR_BACKFILL_SQL),
     (plans.late_events_by_window, sql.LATE_EVENTS_BY_WINDOW_SQL),
     (plans.replay_latency_report, sql.REPLAY_LATENCY_REPORT_SQL),
+    (plans.window_close_times, sql.WINDOW_CLOSE_TIMES_SQL),
+    (plans.results_snake, sql.RESULTS_SNAKE_SQL),
+    (plans.results_camel, sql.RESULTS_CAMEL_SQL),
 ]
 
 

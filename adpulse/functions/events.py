@@ -74,9 +74,23 @@ def floor_div(col: str | Column, divisor: int) -> Column:
     return F.call_function("div", c - F.pmod(c, F.lit(divisor)), F.lit(divisor))
 
 
-def event_time(ns: str | Column = "event_time_ns") -> Column:
-    """Event time as a timestamp: nanoseconds div 1000 microseconds since the epoch."""
-    return F.timestamp_micros(F.call_function("div", _col(ns).cast("long"), F.lit(1000)))
+def event_time(ns: str | Column = "event_time_ns", unit: str = "ns") -> Column:
+    """Event time as a timestamp from an epoch number.
+
+    ``unit="ns"`` (the event schema): nanoseconds div 1000 microseconds since the
+    epoch. ``"us"``, ``"ms"`` and ``"s"`` read other epoch units, as some debugging
+    tools write whole or fractional seconds.
+    """
+    c = _col(ns)
+    if unit == "ns":
+        return F.timestamp_micros(F.call_function("div", c.cast("long"), F.lit(1000)))
+    if unit == "us":
+        return F.timestamp_micros(c.cast("long"))
+    if unit == "ms":
+        return F.timestamp_millis(c.cast("long"))
+    if unit == "s":
+        return F.timestamp_seconds(c)
+    raise ValueError("unit is one of ns, us, ms, s")
 
 
 def window_time(ns: str | Column = "event_time_ns") -> Column:

@@ -6,6 +6,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -89,3 +90,29 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+@contextmanager
+def conf_override(spark: SparkSession, settings: dict):
+    """Apply session settings for the enclosed calls only (e.g. around a stream's
+    ``start()``, which snapshots the session configuration)."""
+    previous = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, str(v))
+    try:
+        yield spark
+    finally:
+        for k, v in previous.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+
+
+def state_partitions(spark: SparkSession) -> int:
+    """Partitions for a new stream's state: one per core available to the session.
+
+    The count is fixed in the checkpoint at the first start, so it is chosen from
+    the cluster's parallelism rather than from a batch-oriented shuffle setting.
+    """
+    return max(1, spark.sparkContext.defaultParallelism)

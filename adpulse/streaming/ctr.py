@@ -20,6 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from adpulse.functions.events import window_time
 from adpulse.operators import ctr as ctr_ops
 from adpulse.operators import decode
+from adpulse.session import conf_override, state_partitions
 
 SNAKE_RESULT_SCHEMA = T.StructType([
     T.StructField("campaign_id", T.StringType()),
@@ -61,6 +62,13 @@ def result_messages(results: DataFrame, style: str = "snake") -> DataFrame:
     return ctr_ops.to_messages(ctr_ops.format_results(stamped, style))
 
 
+def start_stream(writer, spark: SparkSession, partitions: int | None = None) -> StreamingQuery:
+    """Start a stream whose state (if any) is spread over ``partitions`` partitions
+    (default: one per core); the count is fixed in the checkpoint on first start."""
+    with conf_override(spark, {"spark.sql.shuffle.partitions": partitions or state_partitions(spark)}):
+        return writer.start()
+
+
 def _writer(df: DataFrame, sink, checkpoint: str, trigger: dict | None, fmt: str = "text",
             query_name: str | None = None):
     w = df.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
@@ -87,7 +95,7 @@ def start_ctr_job(messages: DataFrame, sink, checkpoint: str, style: str = "snak
     if on_zero_views is None:
         on_zero_views = "zero" if style == "camel" else "null"
     results = ctr_stream(messages, size, delay, strict, on_zero_views)
-    return _writer(result_messages(results, style), sink, checkpoint, trigger).start()
+    return start_stream(_writer(result_messages(results, style), sink, checkpoint, trigger), messages.sparkSession)
 
 
 def start_ctr_table(messages: DataFrame, sink: str, checkpoint: str, size: str = ctr_ops.WINDOW_SIZE,
@@ -96,7 +104,7 @@ def start_ctr_table(messages: DataFrame, sink: str, checkpoint: str, size: str =
     """Start the CTR stream into a Parquet table of typed rows (append mode)."""
     results = ctr_stream(messages, size, delay, False, on_zero_views).select(
         "campaign_id", "window_end", "views", "clicks", "ctr", "min_insertion_time_ms")
-    return _writer(results, sink, checkpoint, trigger, fmt="parquet").start()
+    return start_stream(_writer(results, sink, checkpoint, trigger, fmt="parquet"), messages.sparkSession)
 
 
 def run(query: StreamingQuery) -> StreamingQuery:

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from adpulse.functions.events import message_text
 from adpulse.operators import results as res
+from adpulse.streaming.ctr import start_stream
 
 
 def latency_per_minute_stream(messages: DataFrame, delay: str = "60 seconds") -> DataFrame:
@@ -27,6 +28,7 @@ def latency_per_minute_stream(messages: DataFrame, delay: str = "60 seconds") ->
 def start_latency_monitor(messages: DataFrame, sink: str, checkpoint: str, delay: str = "60 seconds",
                           trigger: dict | None = None) -> StreamingQuery:
     """Append each closed minute once to a Parquet sink."""
-    return (latency_per_minute_stream(messages, delay).writeStream.outputMode("append")
-            .format("parquet").option("path", sink).option("checkpointLocation", checkpoint)
-            .trigger(**(trigger or {"availableNow": True})).start())
+    writer = (latency_per_minute_stream(messages, delay).writeStream.outputMode("append")
+              .format("parquet").option("path", sink).option("checkpointLocation", checkpoint)
+              .trigger(**(trigger or {"availableNow": True})))
+    return start_stream(writer, messages.sparkSession)

@@ -187,3 +187,12 @@ def test_watermark_close_times_and_late_events(spark):
     late = wm.late_events_by_window(df).collect()
     assert [(r.late_events, r.max_lateness_ms) for r in late] == [(1, 1000)]
     assert math.isclose(backfill[20].ctr, 0.0)
+
+
+def test_event_time_units(spark):
+    from adpulse.functions.events import event_time
+
+    row = spark.createDataFrame([(1_700_000_000_123_456_789, 1_700_000_000.5)], "ns bigint, s double").select(
+        event_time("ns").alias("a"), event_time("s", "s").alias("b")).first()
+    assert row.a.timestamp() == pytest.approx(1_700_000_000.123456)
+    assert row.b.timestamp() == pytest.approx(1_700_000_000.5)

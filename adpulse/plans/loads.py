@@ -38,6 +38,17 @@ def scenario_events(spark: SparkSession, scenarios: DataFrame, kind: str,
     return reduce(DataFrame.unionByName, loads) if loads else None
 
 
+def event_messages(events: DataFrame, topic: str = "ad-events") -> DataFrame:
+    """Generated events as topic messages: JSON ``value``, one partition per scenario,
+    ``offset`` = ``seq`` and the broker time set to the producer's insertion time."""
+    return events.select(
+        F.to_json(F.struct(*EVENT_FIELDS)).cast("binary").alias("value"),
+        F.lit(topic).alias("topic"),
+        F.col("scenario_id").cast("int").alias("partition"),
+        F.col("seq").alias("offset"),
+        F.timestamp_millis("insertion_time_ms").alias("timestamp"))
+
+
 def publish_events(events: DataFrame, sink) -> None:
     """Publish each event as one JSON message with the six fields.
 

@@ -14,7 +14,7 @@ from tests.conftest import assert_same_rows, duck, tables_dir
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1", "odd"])
-def test_report_summary_matches_reference(spark, scale):
+def test_report_summary_matches_sql(spark, scale):
     folder = tables_dir(scale)
     assert_same_rows(plans.report_summary(spark, folder), duck(folder), REPORT_SUMMARY_SQL)
 

@@ -1,4 +1,4 @@
-"""Watermark audit jobs against a per-record reference."""
+"""Watermark audit jobs against SQL that states the per-record rule directly."""
 
 import pytest
 

@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from adpulse.functions.events import ctr, floor_div, interval_ms
+from adpulse.functions.events import ctr, floor_div, interval_ms, window_end_ms
 from adpulse.operators.ctr import WATERMARK_DELAY, WINDOW_SIZE
 from adpulse.session import materialize
 
@@ -50,7 +50,7 @@ def window_closes(events: DataFrame, size: str = WINDOW_SIZE, delay: str = WATER
     """
     size_ms, delay_ms = interval_ms(size), interval_ms(delay)
     timed = events.where(F.col("event_time_ns").isNotNull())
-    end_ms = (floor_div("event_time_ns", size_ms * 1_000_000) + F.lit(1)) * F.lit(size_ms)
+    end_ms = window_end_ms("event_time_ns", size_ms)
     closes_upto = floor_div(floor_div("event_time_ns", 1_000_000) - F.lit(delay_ms), size_ms) * F.lit(size_ms)
     none = F.lit(None).cast("timestamp")
     keyed = (timed.select(F.explode(F.array(
@@ -70,7 +70,7 @@ def label_late(events: DataFrame, size: str = WINDOW_SIZE, delay: str = WATERMAR
     closes = window_closes(events, size, delay, arrival)
     timed = (events.where(F.col("event_time_ns").isNotNull())
              .withColumn("window_end_ms",
-                         (floor_div("event_time_ns", size_ms * 1_000_000) + F.lit(1)) * F.lit(size_ms)))
+                         window_end_ms("event_time_ns", size_ms)))
     a = F.col(arrival)
     late = F.coalesce(a > F.col("close_time"), F.lit(False))
     lateness = floor_div(F.unix_micros(a) - F.unix_micros("close_time"), 1000)

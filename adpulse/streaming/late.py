@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from adpulse.functions.events import floor_div, interval_ms, window_time
+from adpulse.functions.events import interval_ms, window_end_ms, window_time
 from adpulse.operators import decode
 from adpulse.operators.ctr import WATERMARK_DELAY, WINDOW_SIZE
 
@@ -37,7 +37,7 @@ def _audit_batch(batch: DataFrame, batch_id: int, folder: str, size_ms: int, del
     if seen is None:
         return
     mark = seen - delay_ms
-    end_ms = (floor_div("event_time_ns", size_ms * 1_000_000) + F.lit(1)) * F.lit(size_ms)
+    end_ms = window_end_ms("event_time_ns", size_ms)
     late = (timed.where(F.col("event_time_ns").isNotNull() & (end_ms <= F.lit(mark)))
             .select("topic", "partition", "offset", "campaign_id", "event_type", "event_time",
                     F.timestamp_millis(end_ms).alias("window_end"),

@@ -18,7 +18,7 @@ def gen_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A repeatable catalogue of campaigns and ads for every scenario, written as a table."""
     use_utc(spark)
     out = run_folder(spark, "catalog") + "/catalog"
-    synth.catalog(read_table(spark, tables_dir, "load_scenarios")).write.mode("overwrite").parquet(out)
+    synth.catalog(read_table(spark, tables_dir, "load_scenarios")).write.mode("errorifexists").parquet(out)
     return spark.read.parquet(out)
 
 
@@ -59,7 +59,7 @@ def publish_events(events: DataFrame, sink) -> None:
     if isinstance(sink, dict):
         messages.select("value").write.format("kafka").options(**sink).save()
     else:
-        messages.write.mode("overwrite").partitionBy("scenario_id").option("lineSep", "\n").text(sink)
+        messages.write.mode("errorifexists").partitionBy("scenario_id").option("lineSep", "\n").text(sink)
 
 
 def _load(spark: SparkSession, tables_dir: str, kind: str) -> DataFrame:
@@ -70,7 +70,7 @@ def _load(spark: SparkSession, tables_dir: str, kind: str) -> DataFrame:
         return spark.createDataFrame([], "scenario_id bigint, seq bigint, user_id string, ad_id string, "
                                          "campaign_id string, event_type string, event_time_ns bigint, "
                                          "insertion_time_ms bigint")
-    events.write.mode("overwrite").parquet(f"{run}/events")
+    events.write.mode("errorifexists").parquet(f"{run}/events")
     stored = spark.read.parquet(f"{run}/events")
     publish_events(stored, f"{run}/topic")
     return stored

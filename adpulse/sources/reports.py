@@ -45,7 +45,7 @@ def write_reports(reports: DataFrame, folder: str) -> None:
     Rows are partitioned by report first, so each folder receives exactly one file.
     """
     docs = report_documents(reports)
-    (docs.repartition("report").write.mode("overwrite").partitionBy("report")
+    (docs.repartition("report").write.mode("errorifexists").partitionBy("report")
      .option("lineSep", "\n").text(folder))
 
 

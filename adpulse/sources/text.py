@@ -16,7 +16,7 @@ def write_line_files(lines: DataFrame, folder: str, file_col: str = "file_name",
     once = lines.select(file_col, order_col, line_col).dropDuplicates([file_col, order_col])
     (once.repartition(file_col).sortWithinPartitions(file_col, order_col)
      .select(F.col(file_col).alias("file"), F.col(line_col).alias("value"))
-     .write.mode("overwrite").partitionBy("file").option("lineSep", "\n").text(folder))
+     .write.mode("errorifexists").partitionBy("file").option("lineSep", "\n").text(folder))
 
 
 def scan_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -21,7 +21,8 @@ def tables_dir(scale: str = "sf0.01") -> str:
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session("adpulse-tests", master="local[4]", shuffle_partitions=8)
-    session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
+    if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
+        session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
     yield session
     session.stop()
 

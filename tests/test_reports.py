@@ -20,6 +20,7 @@ def test_report_summary_matches_sql(spark, scale):
 
 
 def test_summary_flags_unreadable_bodies(spark):
+    # Made-up report bodies for the test, including a truncated and an empty one.
     rows = [("a.json", '{\n  "sample_count": 3,\n  "latency_ms": {"mean": 1.5, "p99": 4}\n}'),
             ("b.json", '{"count": 3, "mean": 1.5, "p99": 4}'),
             ("c.json", '{"sample_count": 3, "latency_ms": {"mean": 1.5'),

@@ -136,6 +136,19 @@ def latency_analyzer_report(spark: SparkSession, tables_dir: str, first: int = 1
                       F.col("lin_p95").alias("p95"), F.col("lin_p99").alias("p99"), "min", "max")
 
 
+def latency_analyzer_trace(spark: SparkSession, tables_dir: str, first: int = 100) -> DataFrame:
+    """Per-sample trace behind :func:`latency_analyzer_report`: for the first ``first``
+    snake samples of each topic, the window end as sent, the latency and the CTR
+    rounded to 4 decimals, numbered from 0 in message order."""
+    use_utc(spark)
+    decoded = result_records(spark, tables_dir, MESSAGE_ROW, noise_filter=False)
+    gen, ins = F.col("result_generation_time_ms"), F.col("min_insertion_time_ms")
+    snake = decoded.where(gen.isNotNull() & ins.isNotNull())
+    return (first_rows(snake, first, number="sample_no")
+            .select("topic", "sample_no", "partition", "offset", "window_end_time",
+                    (gen - ins).alias("latency_ms"), F.round("ctr", 4).alias("ctr")))
+
+
 def capture_records(spark: SparkSession, tables_dir: str, noise_filter: bool = True,
                     lines: DataFrame | None = None) -> DataFrame:
     """Decoded result records among captured console lines; each (file, line) once.

@@ -151,3 +151,10 @@ SELECT file_name, CAST(count(*) AS BIGINT) AS count, avg(latency_ms) AS mean, me
        quantile_cont(latency_ms, 0.95) AS p95, quantile_cont(latency_ms, 0.99) AS p99
 FROM snake GROUP BY file_name
 """
+
+LATENCY_ANALYZER_TRACE_SQL = _SNAKE_RECORDS + """
+SELECT topic, CAST(rn - 1 AS INTEGER) AS sample_no, "partition", "offset", window_end_time, latency_ms,
+       round(ctr, 4) AS ctr
+FROM (SELECT *, row_number() OVER (PARTITION BY topic ORDER BY "timestamp", "partition", "offset") AS rn FROM snake)
+WHERE rn <= 100
+"""

@@ -16,6 +16,7 @@ CASES = [
     (plans.latency_by_minute, sql.LATENCY_BY_MINUTE_SQL),
     (plans.latency_report_basic, sql.LATENCY_REPORT_BASIC_SQL),
     (plans.latency_analyzer_report, sql.LATENCY_ANALYZER_REPORT_SQL),
+    (plans.latency_analyzer_trace, sql.LATENCY_ANALYZER_TRACE_SQL),
     (plans.clean_result_lines, sql.CLEAN_RESULT_LINES_SQL),
     (plans.latency_report_linear, sql.LATENCY_REPORT_LINEAR_SQL),
 ]

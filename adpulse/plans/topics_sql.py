@@ -107,3 +107,13 @@ JSONL_SCAN_SQL = """
 SELECT file_name, regexp_replace(line, '\\r$', '') AS line
 FROM (SELECT DISTINCT file_name, line_no, line FROM capture_lines)
 """
+
+# Streaming the input topic from the earliest offset delivers every message once, unchanged.
+STREAM_SOURCE_SQL = """
+SELECT value, topic, "partition", "offset", make_timestamp(epoch_us("timestamp")) AS "timestamp" FROM ad_messages
+"""
+
+# The capture archive holds every non-NULL result message once, as text.
+TOPIC_CAPTURE_SQL = """
+SELECT topic, decode(value) AS value FROM result_messages WHERE value IS NOT NULL
+"""

@@ -51,20 +51,19 @@ def test_stream_recovery(spark, bounds):
 
 
 def test_stream_source_delivers_each_message_once(spark):
-    folder = tables_dir("sf0.01")
-    got = streams.stream_source(spark, folder)
-    want = spark.read.parquet(f"{folder}/ad_messages.parquet")
-    assert got.count() == want.count()
-    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    from adpulse.plans.topics_sql import STREAM_SOURCE_SQL
+    from tests.conftest import assert_same_rows
+
+    folder = tables_dir("odd")
+    assert_same_rows(streams.stream_source(spark, folder), duck(folder), STREAM_SOURCE_SQL)
 
 
 def test_topic_capture_archives_each_message_once(spark):
+    from adpulse.plans.topics_sql import TOPIC_CAPTURE_SQL
+    from tests.conftest import assert_same_rows
+
     folder = tables_dir("odd")
-    got = streams.topic_capture(spark, folder)
-    want = (spark.read.parquet(f"{folder}/result_messages.parquet").where("value is not null")
-            .selectExpr("topic", "cast(value as string) as value"))
-    assert got.count() == want.count()
-    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    assert_same_rows(streams.topic_capture(spark, folder), duck(folder), TOPIC_CAPTURE_SQL)
 
 
 LATENCY_MINUTE_BOUNDS = """

@@ -86,7 +86,7 @@ def alternating_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _load(spark, tables_dir, "alternating")
 
 
-def drain_rates(spark: SparkSession, tables_dir: str, slice_by: str = "30 seconds") -> DataFrame:
+def drain_rates(spark: SparkSession, tables_dir: str, slice_by: str = "60 seconds") -> DataFrame:
     """How fast the CTR stream drains each scenario's load.
 
     Each load is generated, landed as a file topic (one micro-batch per ``slice_by``

@@ -26,12 +26,12 @@ def save_full_reports(spark: SparkSession, tables_dir: str, folder: str, first:
 
 def latency_report_full(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Nested latency report per result topic from its first 1000 messages, saved as JSON."""
-    return save_full_reports(spark, tables_dir, run_folder(spark, "latency-reports"))
+    return save_full_reports(spark, tables_dir, run_folder(spark, "latency-reports") + "/reports")
 
 
 def report_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Save each topic's nested report and load the saved documents back with the nested schema."""
-    folder = run_folder(spark, "latency-reports")
+    folder = run_folder(spark, "latency-reports") + "/reports"
     save_full_reports(spark, tables_dir, folder)
     return read_reports(spark, folder)
 

@@ -79,3 +79,13 @@ def test_full_report_matches_reference_sql(spark, scale):
         "latency_ms.min", "latency_ms.max", "latency_ms.p50", "latency_ms.p95", "latency_ms.p99",
         "collection_duration_s")
     assert_same_rows(flat, duck(folder), FULL_REPORT_STATS_SQL)
+
+
+def test_report_jobs_save_and_load(spark):
+    folder = tables_dir("sf0.01")
+    saved = {r.topic: r for r in plans.latency_report_full(spark, folder).collect()}
+    loaded = {r.topic: r for r in plans.report_roundtrip(spark, folder).collect()}
+    assert set(saved) == set(loaded) == {"ctr-results-spark", "ctr-results-flink"}
+    for topic in saved:
+        assert saved[topic].latency_ms == loaded[topic].latency_ms
+        assert saved[topic].sample_count == loaded[topic].sample_count

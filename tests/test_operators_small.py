@@ -196,3 +196,21 @@ def test_event_time_units(spark):
         event_time("ns").alias("a"), event_time("s", "s").alias("b")).first()
     assert row.a.timestamp() == pytest.approx(1_700_000_000.123456)
     assert row.b.timestamp() == pytest.approx(1_700_000_000.5)
+
+
+def test_result_messages_omit_null_fields(spark):
+    from adpulse.streaming.ctr import result_messages
+
+    rows = spark.createDataFrame(
+        [("A", 1_700_000_010_000_000, 0, 2, None, 50), ("B", 1_700_000_010_000_000, 4, 1, 0.25, 60)],
+        "campaign_id string, end_us bigint, views bigint, clicks bigint, ctr double, min_insertion_time_ms bigint",
+    ).select("campaign_id", F.timestamp_micros("end_us").alias("window_end"), "views", "clicks", "ctr",
+             "min_insertion_time_ms")
+    snake = {json.loads(r.value)["campaign_id"]: json.loads(r.value)
+             for r in result_messages(rows, "snake").collect()}
+    assert "ctr" not in snake["A"] and snake["B"]["ctr"] == 0.25
+    assert snake["A"]["window_end_time"] == "2023-11-14 22:13:30"
+    assert snake["A"]["result_generation_time_ms"] % 1000 == 0
+    camel = {json.loads(r.value)["campaignId"]: json.loads(r.value)
+             for r in result_messages(rows, "camel").collect()}
+    assert camel["A"]["windowEndTime"] == 1_700_000_010_000 and camel["B"]["minInsertionTimeMs"] == 60

@@ -26,9 +26,8 @@ LATE_COLUMNS = ("topic", "partition", "offset", "campaign_id", "event_type", "ev
 def _audit_batch(batch: DataFrame, batch_id: int, folder: str, size_ms: int, delay_ms: int) -> None:
     spark = batch.sparkSession
     timed = batch.withColumn("_wt_ms", F.unix_millis(window_time("event_time_ns")))
-    # One value per micro-batch: the largest event time it carried.
-    top = timed.agg(F.max("_wt_ms")).first()[0]
-    (spark.createDataFrame([(batch_id, top)], "batch_id bigint, max_event_ms bigint")
+    # One row per micro-batch: the largest event time it carried.
+    (timed.agg(F.lit(batch_id).cast("long").alias("batch_id"), F.max("_wt_ms").alias("max_event_ms"))
      .write.mode("overwrite").parquet(f"{folder}/maxima/batch={batch_id:010d}"))
     if batch_id < 2:
         return

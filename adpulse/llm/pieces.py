@@ -46,14 +46,21 @@ def space_cuts(data: np.ndarray) -> np.ndarray:
     return np.flatnonzero(space[1:] & ~space[:-1]) + 1
 
 
-def close_texts(ids: np.ndarray, ends: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
-    """``ids`` with ``end_id`` after each text's own, and where each text's ids end then."""
-    ends = ends + np.arange(1, len(ends) + 1)
-    closed = np.empty(len(ids) + len(ends), np.int32)
+def close_texts(ids: np.ndarray, ends: np.ndarray, end_id: int, begin_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """``ids`` with ``end_id`` after each text's own, and ``begin_id`` before them if there is one;
+    and where each text's ids end then."""
+    more = 1 if begin_id is None else 2
+    ends = ends + more * np.arange(1, len(ends) + 1)
+    closed = np.empty(len(ids) + more * len(ends), np.int32)
     own = np.ones(len(closed), bool)
     own[ends - 1] = False
+    if begin_id is not None:
+        starts = np.concatenate([[0], ends[:-1]]).astype(np.int64)[:len(ends)]
+        own[starts] = False
     closed[own] = ids
-    closed[~own] = end_id
+    closed[ends - 1] = end_id
+    if begin_id is not None:
+        closed[starts] = begin_id
     return closed, ends
 
 
@@ -65,7 +72,7 @@ class PieceCodes:
     """
 
     def __init__(self, encode: Callable[[list[str]], Sequence[Sequence[int]]],
-                 cuts: Callable[[np.ndarray], np.ndarray], most: int = 1_000_000):
+                 cuts: Callable[[np.ndarray], np.ndarray], most: int = 600_000):
         self.encode, self.cuts, self.most = encode, cuts, most
         self._forget()
 

@@ -1,0 +1,17 @@
+"""Intermediate tables in the cluster's shared folder."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from ..session import run_folder
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` computed once, written below ``spark.checkpoint.dir`` and read back.
+
+    Its lineage ends there: a lost executor means reading files again, not computing again.
+    """
+    path = f"{run_folder(df.sparkSession, purpose)}/table"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

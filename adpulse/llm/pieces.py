@@ -64,6 +64,21 @@ def close_texts(ids: np.ndarray, ends: np.ndarray, end_id: int, begin_id: int |
     return closed, ends
 
 
+def distinct_pieces(texts: pa.Array, cuts: Callable[[np.ndarray], np.ndarray]) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """The distinct pieces of ``texts``, which of them each piece is, and how many pieces there are
+    up to each text's end."""
+    data, starts = text_bytes(texts)
+    if not len(data):
+        return [], np.zeros(0, np.int64), np.zeros(len(texts), np.int64)
+    edges = np.zeros(len(data) + 1, bool)
+    edges[cuts(data)] = True
+    edges[starts] = True
+    edges = np.flatnonzero(edges)
+    found = pa.Array.from_buffers(pa.large_string(), len(edges) - 1,
+                                  [None, pa.py_buffer(edges.astype(np.int64)), pa.py_buffer(data)]).dictionary_encode()
+    return found.dictionary.to_pylist(), found.indices.to_numpy(), np.searchsorted(edges, starts[1:])
+
+
 class PieceCodes:
     """Encodes texts piece by piece and remembers the pieces it has met.
 
@@ -97,24 +112,16 @@ class PieceCodes:
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of ``texts`` in a row, and where each text's ids end."""
-        data, starts = text_bytes(texts)
-        if not len(data):
+        pieces, index, last = distinct_pieces(texts, self.cuts)
+        if not pieces:
             return np.zeros(0, np.int32), np.zeros(len(texts), np.int64)
-        edges = np.zeros(len(data) + 1, bool)
-        edges[self.cuts(data)] = True
-        edges[starts] = True
-        edges = np.flatnonzero(edges)
-        found = pa.Array.from_buffers(pa.large_string(), len(edges) - 1,
-                                      [None, pa.py_buffer(edges.astype(np.int64)), pa.py_buffer(data)]).dictionary_encode()
-        pieces = found.dictionary.to_pylist()
         if len(self.known) > self.most or (len(self.known) and self.ends[len(self.known) - 1] > 8 * self.most):
             self._forget()
         if fresh := [p for p in pieces if p not in self.known]:
             self._learn(fresh)
-        code = np.fromiter(map(self.known.__getitem__, pieces), np.int64, len(pieces))[found.indices.to_numpy()]
+        code = np.fromiter(map(self.known.__getitem__, pieces), np.int64, len(pieces))[index]
         first = np.where(code > 0, self.ends[code - 1], 0)
         length = self.ends[code] - first
         ends = np.cumsum(length)
         ids = self.ids[np.repeat(first - (ends - length), length) + np.arange(ends[-1])]
-        at = np.searchsorted(edges, starts[1:])
-        return ids, np.where(at > 0, ends[at - 1], 0)
+        return ids, np.where(last > 0, ends[last - 1], 0)

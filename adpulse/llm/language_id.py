@@ -34,6 +34,9 @@ SAMPLE_CHARS = 20_000
 #: How many standard deviations above its expected cross-entropy a text is rejected.
 REJECT_DEVIATIONS = 10.0
 
+#: The least excess in nats per character for that. Texts that mix learned languages stay below.
+REJECT_EXCESS = 1.5
+
 
 def letters_only(piece: str) -> str:
     """A piece's words in lower case, each with a space before and behind."""
@@ -235,7 +238,7 @@ def identify(docs: DataFrame, models: LanguageModels) -> DataFrame:
             best = entropy.argmin(axis=1)
             score = np.where(known, _posterior(entropy, models.sharpness).max(axis=1), 0.0)
             excess = entropy[np.arange(len(n)), best] - models.expected[best]
-            rejected = ~known | (excess * np.sqrt(np.maximum(n, 1)) > REJECT_DEVIATIONS * models.spread[best]) & (excess > 0.5)
+            rejected = ~known | (excess * np.sqrt(np.maximum(n, 1)) > REJECT_DEVIATIONS * models.spread[best]) & (excess > REJECT_EXCESS)
         languages = [models.languages[k] if ok else UNDETERMINED for k, ok in zip(best.tolist(), known.tolist(), strict=True)]
         return pa.RecordBatch.from_arrays([*batch.columns, pa.array(languages, pa.string()), pa.array(score), pa.array(rejected)],
                                           names=[*names, "lang_pred", "score", "rejected"])

@@ -20,9 +20,9 @@ FEATURES = ("word_length", "symbols", "dup_lines", "repeats")
 STEPS = 3
 SUBSET = 0.75
 
-#: Squared distance beyond which a document is rejected: well beyond what the largest of a
-#: billion normal documents has (46 for four features), as real statistics have longer tails.
-LIMIT = 60.0
+#: Squared distance beyond which a document is rejected: about the largest that a billion
+#: normal documents have with four features.
+LIMIT = 46.0
 
 #: Variance that is added to each feature, so that constant ones don't make everything else an outlier.
 LEAST_VARIANCE = 0.02
@@ -75,13 +75,13 @@ def text_statistics(docs: DataFrame) -> DataFrame:
 
 
 def _features(rows: DataFrame) -> DataFrame:
-    """The statistics as rates, on a logarithmic scale."""
+    """The statistics as rates; those with long tails on a logarithmic scale."""
     words = F.greatest("n_words", F.lit(1))
     return rows.withColumns({
         "word_length": F.log(F.greatest("word_chars", F.lit(1)) / words),
         "symbols": F.log1p(100 * F.col("n_symbols") / F.greatest("word_chars", F.lit(1))) / 2,
-        "dup_lines": F.log1p("n_dup_lines") / 2,
-        "repeats": F.log1p(100 * F.col("n_repeat_words") / words) / 2,
+        "dup_lines": F.log1p(100 * F.col("n_dup_lines") / words) / 2,
+        "repeats": F.col("n_repeat_words") / words,
     })
 
 

@@ -5,13 +5,14 @@ size of every overlap. The product is taken in blocks of columns, and a pair is
 soon as its count can't reach the bound that its two sizes set:
 
 1. Equal rows are taken once. The first block holds each row's ``LEADS`` n-grams of the
-   smallest hashes, a uniform sample of its set (or all of it). Two linked rows share
-   ``LEAST_SHARED`` of them but for a chance below 1e-8.
+   smallest hashes, a uniform sample of its set (or all of it). How many of them two linked
+   rows share at least follows from their sizes, but for a chance of about 1e-9.
 2. Counts from n-grams in few rows are summed over all pairs of these rows.
 3. N-grams in many rows would give a number of pairs that grows with the square. A pair
    that shares only such n-grams has two rows made up mostly of them. These are compared
-   with the fullest row of each n-gram first; rows that this links need no comparison with
-   each other, so only pairs across the components found so far are counted.
+   with the fullest row of each n-gram first. Rows that this links need no comparison with
+   each other, so only pairs across the components found so far are compared, and only where
+   they meet in one of the rarest of their n-grams: as many as the bound leaves to miss.
 4. Pairs that are left get their exact overlap from all columns.
 """
 
@@ -19,7 +20,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
@@ -31,7 +32,9 @@ from .stored import stored
 WORDS = 5
 MIN_PERCENT = 75
 LEADS = 64
-LEAST_SHARED = 24
+
+#: Standard deviations below its mean that a sample's share of common n-grams may lie.
+DEVIATIONS = 6.0
 
 #: Rows that hold an n-gram up to which all their pairs are counted.
 FEW_ROWS = 64
@@ -118,9 +121,28 @@ def _sizes_allow(a: Column, b: Column, percent: int) -> Column:
     return 100 * F.least(a, b) >= percent * F.greatest(a, b)
 
 
-def _least_shared(a: Column, b: Column, percent: int) -> Column:
-    """Shared n-grams of the first block that a link of rows with these sizes has at least."""
-    return F.least(F.lit(LEAST_SHARED), F.ceil(percent * (a + b) / (100 + percent)))
+def _least_shared(n: Column, percent: int) -> Column:
+    """Leading n-grams that a row of ``n`` shares at least with any row it links to.
+
+    Linked rows share ``percent`` of either. Of a sample of ``LEADS`` the share varies like
+    draws without replacement; the sample that ends first counts, so the partner's size matters.
+    """
+    share = percent / 100
+
+    def sampled(size: Column) -> Column:
+        taken = F.least(size, F.lit(float(LEADS)))
+        return share * taken - DEVIATIONS * F.sqrt(share * (1 - share) * taken * (1 - taken / size))
+
+    size = n.cast("double")
+    return F.greatest(F.lit(1), F.ceil(F.least(sampled(size), sampled(size / share)) - 1e-6))
+
+
+def _pairs(left: DataFrame, right: DataFrame, condition: Column, percent: int) -> DataFrame:
+    """Pairs of rows that share n-grams, and how many: a block of the product."""
+    a = left.select("gram", *(F.col(c).alias(f"{c}_a") for c in left.columns if c != "gram"))
+    b = right.select("gram", *(F.col(c).alias(f"{c}_b") for c in right.columns if c != "gram"))
+    both = a.join(b, "gram").where(condition & _sizes_allow(F.col("n_a"), F.col("n_b"), percent))
+    return both.groupBy("row_a", "row_b", "n_a", "n_b").agg(F.count("*").alias("shared"))
 
 
 def ngram_links(docs: DataFrame, rows: DataFrame, percent: int = MIN_PERCENT) -> DataFrame:
@@ -129,25 +151,24 @@ def ngram_links(docs: DataFrame, rows: DataFrame, percent: int = MIN_PERCENT) ->
     common = entries.groupBy("gram").agg(F.count("*").alias("held")).where("held > 1")
     shared = stored(entries.join(common, "gram"), "shared-ngrams")
     few, many = shared.where(F.col("held") <= FEW_ROWS), shared.where(F.col("held") > FEW_ROWS)
-    # Rows by how many of their leading n-grams are in many rows.
+    # How many of a row's leading n-grams are in many rows.
     full = many.groupBy("row", "n").agg(F.count("*").alias("full"))
+    least = F.least(_least_shared(F.col("n_a"), percent), _least_shared(F.col("n_b"), percent))
 
-    def pairs(left: DataFrame, right: DataFrame, condition: Column) -> DataFrame:
-        a = left.select("gram", *(F.col(c).alias(f"{c}_a") for c in left.columns if c != "gram"))
-        b = right.select("gram", *(F.col(c).alias(f"{c}_b") for c in right.columns if c != "gram"))
-        both = a.join(b, "gram").where(condition & _sizes_allow(F.col("n_a"), F.col("n_b"), percent))
-        return both.groupBy("row_a", "row_b", "n_a", "n_b").agg(F.count("*").alias("shared"))
-
-    least = _least_shared(F.col("n_a"), F.col("n_b"), percent)
-    counted = pairs(few.select("gram", "row", "n"), few.select("gram", "row", "n"), F.col("row_a") < F.col("row_b"))
+    one = few.select("gram", "row", "n")
     rest = full.select("row", "full")
-    counted = (counted.join(rest.toDF("row_a", "full_a"), "row_a", "left").join(rest.toDF("row_b", "full_b"), "row_b", "left")
+    counted = (_pairs(one, one, F.col("row_a") < F.col("row_b"), percent)
+               .join(rest.toDF("row_a", "full_a"), "row_a", "left").join(rest.toDF("row_b", "full_b"), "row_b", "left")
                .where(F.col("shared") + F.least(F.coalesce("full_a", F.lit(0)), F.coalesce("full_b", F.lit(0))) >= least))
 
-    heavy = stored(many.join(full.where(F.col("full") >= F.least(F.lit(LEAST_SHARED), F.ceil(percent * F.col("n") / 100))), ["row", "n"])
+    # Rows that may link through such n-grams alone, with the rarest of these: of two rows that
+    # share ``least`` of them, each has one of the shared ones among its first.
+    rarest = Window.partitionBy("row", "n").orderBy("held", "gram")
+    heavy = stored(many.join(full, ["row", "n"]).withColumn("place", F.row_number().over(rarest))
+                   .where(F.col("place") <= F.col("full") - _least_shared(F.col("n"), percent) + 1)
                    .select("gram", "row", "n", "full"), "common-ngrams")
     fullest = heavy.groupBy("gram").agg(F.max(F.struct("full", "n", "row")).alias("top")).select("gram", "top.row", "top.n")
-    hubs = pairs(heavy.select("gram", "row", "n"), fullest, F.col("row_a") != F.col("row_b")).where(F.col("shared") >= F.least(F.lit(2), least))
+    hubs = _pairs(heavy.select("gram", "row", "n"), fullest, F.col("row_a") != F.col("row_b"), percent)
     links = stored(alike(docs, rows, counted.select("row_a", "row_b").union(hubs.select("row_a", "row_b")), percent), "links")
 
     parts = components(links)
@@ -155,15 +176,20 @@ def ngram_links(docs: DataFrame, rows: DataFrame, percent: int = MIN_PERCENT) ->
               .select("gram", "row", "n", F.coalesce("component", "row").alias("part")))
     sizes = placed.groupBy("gram", "part").agg(F.count("*").alias("rows"))
     largest = sizes.groupBy("gram").agg(F.max(F.struct("rows", "part")).alias("top"), F.count("*").alias("parts")).where("parts > 1")
-    placed_apart = placed.join(largest.select("gram", F.col("top.part").alias("main")), "gram")
-    apart = placed_apart.where("part <> main").drop("main")
-    across = pairs(apart, placed_apart.drop("main"), F.col("part_a") != F.col("part_b")).where(F.col("shared") >= least)
+    placed = placed.join(largest.select("gram", F.col("top.part").alias("main")), "gram")
+    across = _pairs(placed.where("part <> main").drop("main"), placed.drop("main"), F.col("part_a") != F.col("part_b"), percent)
     return links.union(alike(docs, rows, across.select("row_a", "row_b"), percent))
 
 
 def alike(docs: DataFrame, rows: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose whole sets of n-grams are alike: the product's last blocks."""
+    """The pairs whose whole sets of n-grams are alike: the product's last blocks, which only pairs
+    reach whose first one holds enough."""
     pairs = stored(pairs.select(F.least("row_a", "row_b").alias("a"), F.greatest("row_a", "row_b").alias("b")).distinct(), "pairs")
+    leads = rows.select("row", "n", "grams")
+    likely = (pairs.join(leads.toDF("a", "n_a", "grams_a"), "a").join(leads.toDF("b", "n_b", "grams_b"), "b")
+              .where(F.size(F.array_intersect("grams_a", "grams_b"))
+                     >= F.least(_least_shared(F.col("n_a"), percent), _least_shared(F.col("n_b"), percent))))
+    pairs = stored(likely.select("a", "b"), "pairs")
     wanted = pairs.select(F.col("a").alias("row")).union(pairs.select("b")).distinct()
     some = rows.join(wanted, "row").select(F.col("first_id").alias("doc_id")).distinct()
     sets = stored(ngram_rows(docs.join(some, "doc_id", "left_semi"), None).groupBy("row").agg(F.first("n").alias("n"), F.first("grams").alias("grams")), "ngram-sets")

@@ -33,10 +33,12 @@ def interval_ms(spec: str | int) -> int:
     """Milliseconds in an interval such as ``"10 seconds"`` (an int is already ms)."""
     if isinstance(spec, int):
         return spec
-    match = re.fullmatch(r"\s*(\d+)\s*([a-zA-Z]+?)s?\s*", spec)
-    if not match or match.group(2).lower() not in _UNITS_MS:
+    match = re.fullmatch(r"\s*(\d+)\s*([a-zA-Z]+)\s*", spec)
+    unit = match.group(2).lower() if match else ""
+    unit = unit if unit in _UNITS_MS else unit.removesuffix("s")
+    if unit not in _UNITS_MS:
         raise ValueError(f"unsupported interval: {spec!r}")
-    return int(match.group(1)) * _UNITS_MS[match.group(2).lower()]
+    return int(match.group(1)) * _UNITS_MS[unit]
 
 
 def _col(c: str | Column) -> Column:
@@ -48,6 +50,22 @@ def message_text(col: str | Column = "value") -> Column:
     return _col(col).cast("string")
 
 
+def json_objects(text: Column, schema: T.StructType) -> Column:
+    """The text's one JSON object, decoded in a single parse; NULL for anything else.
+
+    The text is read as part of an array, so text after the object, a second object or an
+    unclosed one changes the array's length. Invalid UTF-8 is not JSON.
+    """
+    parts = F.from_json(F.concat(F.lit("["), F.when(F.is_valid_utf8(text), text), F.lit(",{}]")),
+                        T.ArrayType(schema), {"allowSingleQuotes": "false"})
+    return F.get(F.get(F.filter(F.array(parts), lambda p: F.size(p) == 2), F.lit(0)), F.lit(0))
+
+
+def epoch_millis_time(ms: str | Column) -> Column:
+    """The timestamp of an epoch number in milliseconds; NULL outside the years 1 to 9999."""
+    return F.timestamp_millis(F.when(_col(ms).between(-62_135_596_800_000, 253_402_300_799_999), _col(ms)))
+
+
 def expand_once(struct: Column) -> Column:
     """Expand a computed struct into top-level columns through a one-row generator.
 
@@ -65,13 +83,13 @@ def decode_event_struct(text: Column, schema: T.StructType = EVENT_SCHEMA) -> Co
     Missing, null, quoted or fractional numbers give NULL; a non-string value in a
     string field gives its JSON text; anything that is not one object gives all NULL.
     """
-    return F.from_json(text, schema)
+    return json_objects(text, schema)
 
 
 def floor_div(col: str | Column, divisor: int) -> Column:
     """Exact integer floor division of a long (also for negative values)."""
-    c = _col(col).cast("long")
-    return F.call_function("div", c - F.pmod(c, F.lit(divisor)), F.lit(divisor))
+    c, d = _col(col).cast("long"), F.lit(divisor)
+    return F.call_function("div", c, d) - F.when(c % d < 0, F.lit(1)).otherwise(F.lit(0))
 
 
 def event_time(ns: str | Column = "event_time_ns", unit: str = "ns") -> Column:

@@ -20,6 +20,7 @@ from adpulse.functions.events import (
     decode_event_struct,
     event_time,
     expand_once,
+    json_objects,
     message_text,
 )
 
@@ -63,12 +64,12 @@ def classify_events(messages: DataFrame, keep=MESSAGE_COLUMNS) -> DataFrame:
     """
     text = message_text("value")
     parsed = messages.select(*keep, expand_once(F.struct(
-        text.alias("value_text"), F.from_json(text, _STRICT_SCHEMA).alias("_j"),
+        text.alias("value_text"), json_objects(text, _STRICT_SCHEMA).alias("_j"),
         F.json_object_keys(text).alias("_keys"))))
     j, keys = F.col("_j"), F.col("_keys")
     unknown = F.size(F.array_except(keys, F.array(*[F.lit(k) for k in EVENT_FIELDS])))
     reason = (F.when(F.col("value_text").isNull(), REASONS[0])
-              .when(keys.isNull(), REASONS[1])
+              .when(keys.isNull() | j.isNull(), REASONS[1])
               .when(unknown > 0, REASONS[2])
               .when(F.coalesce(F.schema_of_variant(j["campaign_id"]), F.lit("")) != "STRING", REASONS[3])
               .when(j["event_time_ns"].isNull(), REASONS[4])

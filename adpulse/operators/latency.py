@@ -22,11 +22,6 @@ from pyspark.sql import functions as F
 from adpulse.operators import quantiles as q
 
 
-def moments(samples: DataFrame, by: Sequence[str], value: str = "latency_ms") -> DataFrame:
-    """n, mean, sample standard deviation (0 for one sample), minimum and maximum."""
-    return q.moments_from_counts(q.value_counts(samples, by, value), by)
-
-
 def latency_stats(samples: DataFrame, by: Sequence[str], value: str = "latency_ms",
                   index: Sequence[int] = (), linear: Sequence[int] = (), median: bool = False,
                   with_moments: bool = True) -> DataFrame:

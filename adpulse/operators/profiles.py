@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from adpulse.functions.events import message_text
 from adpulse.operators.decode import all_fields_null
-from adpulse.operators.joins import join_dimension
 from adpulse.operators.ordering import first_rows
 
 
@@ -59,15 +58,15 @@ def event_mix(events: DataFrame) -> DataFrame:
                           (F.col("clicks") / F.col("events")).alias("click_share"))
 
 
-def catalog_check(events: DataFrame, catalog: DataFrame, max_broadcast_rows: int = 5_000_000) -> DataFrame:
+def catalog_check(events: DataFrame, catalog: DataFrame) -> DataFrame:
     """Events whose ad is missing, unknown to the catalogue or owned by another campaign.
 
-    The catalogue is joined on ``ad_id`` (broadcast when its row count is within
-    ``max_broadcast_rows``, shuffled otherwise). Passing events give no row.
+    The catalogue is joined on ``ad_id``; Spark broadcasts it while it is small. Passing
+    events give no row.
     """
     ads = catalog.select("ad_id", F.col("campaign_id").alias("_owner")).dropDuplicates(["ad_id"])
     decoded = events.where(~all_fields_null())
-    joined = join_dimension(decoded, ads, "ad_id", "left", max_broadcast_rows)
+    joined = decoded.join(ads, "ad_id", "left")
     status = (F.when(F.col("campaign_id").isNull() | F.col("ad_id").isNull(), F.lit("missing"))
               .when(F.col("_owner").isNull(), F.lit("unknown_ad"))
               .when(F.col("_owner") != F.col("campaign_id"), F.lit("wrong_campaign")))

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from adpulse.functions.events import expand_once
+from adpulse.functions.events import epoch_millis_time, expand_once, json_objects
 
 SNAKE_FIELDS = ("campaign_id", "window_end_time", "views", "clicks", "ctr",
                 "result_generation_time_ms", "min_insertion_time_ms")
@@ -36,11 +36,12 @@ _RESULT_SCHEMA = T.StructType([
 ])
 
 SNAKE_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
+_ANY_OBJECT = T.StructType([T.StructField("campaign_id", T.VariantType())])
 
 
 def is_json_object(text: Column) -> Column:
     """True when the text is one JSON object (white space around it allowed)."""
-    return F.json_object_keys(text).isNotNull()
+    return json_objects(text, _ANY_OBJECT).isNotNull()
 
 
 def is_result_line(text: Column) -> Column:
@@ -55,7 +56,7 @@ def is_result_line(text: Column) -> Column:
 
 def decode_results(df: DataFrame, text: Column, keep) -> DataFrame:
     """Decode the fields of both wire formats; absent, null or wrongly typed keys are NULL."""
-    parsed = df.select(*keep, expand_once(F.struct(F.from_json(text, _RESULT_SCHEMA).alias("_r"))))
+    parsed = df.select(*keep, expand_once(F.struct(json_objects(text, _RESULT_SCHEMA).alias("_r"))))
     r = F.col("_r")
     cols = []
     for f in RESULT_FIELDS:
@@ -82,7 +83,7 @@ def normalized_columns() -> list[Column]:
     return [
         F.coalesce(_missing_if("campaign_id", ""), F.col("campaignId")).alias("campaign_id"),
         F.coalesce(F.when(F.col("window_end_time") != F.lit(""), snake_window_end()),
-                   F.timestamp_millis("windowEndTime")).alias("window_end"),
+                   epoch_millis_time("windowEndTime")).alias("window_end"),
         F.col("views"), F.col("clicks"), F.col("ctr"),
         F.coalesce(_missing_if("result_generation_time_ms", 0), F.col("resultGenerationTimeMs"))
          .alias("generation_ms"),
@@ -112,11 +113,6 @@ def snake_samples(decoded: DataFrame, keep) -> DataFrame:
     return decoded.where(gen.isNotNull() & ins.isNotNull()).select(*keep, (gen - ins).alias("latency_ms"))
 
 
-def _earliest(col: str) -> Column:
-    """Value of ``col`` on the earliest message by (timestamp, partition, offset)."""
-    return F.min_by(F.col(col), F.struct("timestamp", "partition", "offset"))
-
-
 def dedup_results(normalized: DataFrame) -> DataFrame:
     """Collapse at-least-once deliveries: one row per (topic, campaign_id, window_end).
 

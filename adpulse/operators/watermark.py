@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from adpulse.functions.events import ctr, floor_div, interval_ms, window_end_ms
 from adpulse.operators.ctr import WATERMARK_DELAY, WINDOW_SIZE
-from adpulse.session import materialize
+from adpulse.session import materialize, stored
 
 DAY_MS = 86_400_000
 
@@ -60,7 +60,8 @@ def window_closes(events: DataFrame, size: str = WINDOW_SIZE, delay: str = WATER
              .agg(F.min("_x.a").alias("_first_arrival"), F.max("_x.o").alias("_occupied")))
     # One row per window: materialized so the suffix minimum's branches share one scan.
     closes = _suffix_min(materialize(keyed), "window_end_ms", "_first_arrival", "close_time", ("_occupied",))
-    return closes.where(F.col("_occupied")).drop("_occupied")
+    # Read back from files, the table is as small as it looks: events are joined without a shuffle.
+    return stored(closes.where(F.col("_occupied")).drop("_occupied"), "window-closes")
 
 
 def label_late(events: DataFrame, size: str = WINDOW_SIZE, delay: str = WATERMARK_DELAY,

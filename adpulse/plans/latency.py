@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adpulse.functions.events import message_text
+from adpulse.functions.events import epoch_millis_time, message_text
 from adpulse.operators import latency as stats
 from adpulse.operators import results as res
 from adpulse.operators.ordering import first_rows
@@ -91,7 +91,7 @@ def latency_by_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
     norm = normalized_results(spark, tables_dir, MESSAGE_ROW)
     minute_samples = res.latency_samples(
-        norm.withColumn("minute", F.date_trunc("minute", F.timestamp_millis("generation_ms"))),
+        norm.withColumn("minute", F.date_trunc("minute", epoch_millis_time("generation_ms"))),
         ("topic", "minute"))
     out = stats.latency_stats(minute_samples, ["topic", "minute"], index=(50, 95, 99))
     return out.select("topic", "minute", F.col("n").alias("sample_count"), "mean", "p50", "p95", "p99")

@@ -91,6 +91,17 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` computed once, written below the shared checkpoint folder and read back.
+
+    Its lineage ends there, and Spark knows the table's true size from its files, so a small
+    one is broadcast in joins.
+    """
+    path = f"{run_folder(df.sparkSession, purpose)}/table"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 @contextmanager
 def conf_override(spark: SparkSession, settings: dict):
     """Apply session settings for the enclosed calls only (e.g. around a stream's

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from adpulse.functions.events import json_objects
+
 LATENCY_STRUCT = T.StructType([
     T.StructField("mean", T.DoubleType()),
     T.StructField("median", T.DoubleType()),
@@ -68,9 +70,9 @@ def summarize_reports(files: DataFrame, name: str = "file_name", body: str = "bo
     A body is readable when it is one JSON object holding ``sample_count`` and
     ``latency_ms`` with ``mean`` and ``p99``; otherwise the three values are NULL.
     """
-    doc = F.from_json(F.col(body), _SUMMARY_SCHEMA)
+    doc = json_objects(F.col(body), _SUMMARY_SCHEMA)
     parsed = files.select(F.col(name).alias("file_name"),
-                          F.json_object_keys(F.col(body)).isNotNull().alias("_object"),
+                          doc.isNotNull().alias("_object"),
                           doc["sample_count"].alias("_n"), doc["latency_ms"]["mean"].alias("_mean"),
                           doc["latency_ms"]["p99"].alias("_p99"))
     readable = (F.col("_object") & F.col("_n").isNotNull() & F.col("_mean").isNotNull()

@@ -24,6 +24,6 @@ def scan_lines(spark: SparkSession, folder: str) -> DataFrame:
 
     A trailing carriage return is removed; blank lines are rows with empty text.
     """
-    raw = spark.read.option("lineSep", "\n").text(folder)
+    raw = spark.read.schema("value string, file string").option("lineSep", "\n").text(folder)
     return raw.select(F.col("file").alias("file_name"),
                       F.regexp_replace("value", "\r$", "").alias("line"))

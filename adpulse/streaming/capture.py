@@ -32,4 +32,4 @@ def start_capture(messages: DataFrame, folder: str, checkpoint: str, trigger: di
 
 def read_capture(spark: SparkSession, folder: str) -> DataFrame:
     """Archived lines with their topic."""
-    return spark.read.option("lineSep", "\n").text(folder).select("topic", "value")
+    return spark.read.schema("value string, topic string").option("lineSep", "\n").text(folder).select("topic", "value")

@@ -55,4 +55,6 @@ def read_events(spark: SparkSession, events_path: str) -> DataFrame:
 
 
 def read_quarantine(spark: SparkSession, quarantine_path: str) -> DataFrame:
-    return spark.read.parquet(quarantine_path)
+    """Rejected messages with the reason; none if all were valid."""
+    return spark.read.schema("topic string, partition int, offset bigint, timestamp timestamp, value string, "
+                             "reason string, batch_id bigint").parquet(quarantine_path)

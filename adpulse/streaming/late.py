@@ -11,6 +11,7 @@ batch id and overwritten on replay, so the audit is exactly-once too.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -58,11 +59,12 @@ def start_late_audit(messages: DataFrame, folder: str, checkpoint: str, size: st
 
 
 def read_late(spark: SparkSession, folder: str) -> DataFrame:
+    """Late events; none if no batch had any."""
+    schema = ("topic string, partition int, offset bigint, campaign_id string, event_type string, "
+              "event_time timestamp, window_end timestamp, batch_id bigint, watermark timestamp")
     try:
-        return spark.read.parquet(f"{folder}/late").select(*LATE_COLUMNS)
-    except Exception as err:
-        if "PATH_NOT_FOUND" not in str(err) and "Path does not exist" not in str(err):
+        return spark.read.schema(schema).parquet(f"{folder}/late").select(*LATE_COLUMNS)
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
             raise
-        return spark.createDataFrame([], "topic string, partition int, offset bigint, campaign_id string, "
-                                         "event_type string, event_time timestamp, window_end timestamp, "
-                                         "batch_id bigint, watermark timestamp")
+        return spark.createDataFrame([], schema)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from adpulse.functions.events import message_text
+from adpulse.functions.events import epoch_millis_time, message_text
 from adpulse.operators import results as res
 from adpulse.streaming.ctr import start_stream
 
@@ -18,7 +18,7 @@ def latency_per_minute_stream(messages: DataFrame, delay: str = "60 seconds") ->
     decoded = res.decode_results(messages.withColumn("_text", message_text("value"))
                                  .where(res.is_result_line(text)), text, ("topic",))
     samples = res.latency_samples(res.normalize_results(decoded, ("topic",)), ("topic", "generation_ms"))
-    timed = (samples.withColumn("emitted_at", F.timestamp_millis("generation_ms"))
+    timed = (samples.withColumn("emitted_at", epoch_millis_time("generation_ms"))
              .withWatermark("emitted_at", delay))
     return (timed.groupBy("topic", F.window("emitted_at", "1 minute").alias("w"))
             .agg(F.count(F.lit(1)).alias("sample_count"), F.avg("latency_ms").alias("mean"))

@@ -25,19 +25,25 @@ def slices(batch: pa.RecordBatch, column: str, most: int = BATCH_BYTES) -> Itera
 
 
 def map_text_stream(df: DataFrame, run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
-                    schema: str, column: str = "text") -> DataFrame:
+                    schema: str, column: str = "text", most: int = BATCH_BYTES) -> DataFrame:
     """``df`` mapped by ``run``, which gets each task's record batches, of bounded text size, in order.
 
     Spark itself bounds the batches that it hands over by
     ``spark.sql.execution.arrow.maxBytesPerBatch``.
     """
-    return df.mapInArrow(lambda batches: run(part for batch in batches for part in slices(batch, column)), schema)
+    def mapped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for out in run(part for batch in batches for part in slices(batch, column, most)):
+            yield out
+            del out
+            pa.default_memory_pool().release_unused()  # a worker lives on and serves other operators
+
+    return df.mapInArrow(mapped, schema)
 
 
 def map_texts(df: DataFrame, each: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str,
-              column: str = "text") -> DataFrame:
+              column: str = "text", most: int = BATCH_BYTES) -> DataFrame:
     """``df`` mapped by ``each``, one record batch of bounded text size at a time."""
-    return map_text_stream(df, lambda batches: map(each, batches), schema, column)
+    return map_text_stream(df, lambda batches: map(each, batches), schema, column, most)
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -33,7 +33,7 @@ MAGIC = b"IDFILE01"
 END_ID = 0
 
 #: Ids in a file before a new one begins, unless one document has more.
-FILE_IDS = 1 << 22
+FILE_IDS = 1 << 21
 
 MANIFEST = "task int, part int, file string, first_id long, last_id long, n_docs long, n_ids long"
 

@@ -31,6 +31,9 @@ UNDETERMINED = "und"
 SAMPLE_DOCS = 400
 SAMPLE_CHARS = 20_000
 
+#: Bytes of text that are scored at once: each character takes some hundred bytes meanwhile.
+SCORED_BYTES = 1 << 20
+
 #: How many standard deviations above its expected cross-entropy a text is rejected.
 REJECT_DEVIATIONS = 10.0
 
@@ -244,7 +247,7 @@ def identify(docs: DataFrame, models: LanguageModels) -> DataFrame:
                                           names=[*names, "lang_pred", "score", "rejected"])
 
     schema = docs.schema.add("lang_pred", "string").add("score", "double").add("rejected", "boolean")
-    return map_texts(docs.select(*names), each, schema)
+    return map_texts(docs.select(*names), each, schema, most=SCORED_BYTES)
 
 
 def held_out(doc_id: Column) -> Column:

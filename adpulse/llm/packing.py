@@ -27,7 +27,7 @@ WINDOW = 2048
 END_ID = 1
 
 #: Ids that are packed together. They and their pieces are what a task holds in memory.
-GROUP_IDS = 1 << 22
+GROUP_IDS = 1 << 21
 
 #: Bits of a sequence number that count the sequences of one task.
 _TASK_BITS = 40

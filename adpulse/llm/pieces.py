@@ -87,7 +87,7 @@ class PieceCodes:
     """
 
     def __init__(self, encode: Callable[[list[str]], Sequence[Sequence[int]]],
-                 cuts: Callable[[np.ndarray], np.ndarray], most: int = 300_000):
+                 cuts: Callable[[np.ndarray], np.ndarray], most: int = 120_000):
         self.encode, self.cuts, self.most = encode, cuts, most
         self._forget()
 

@@ -141,7 +141,7 @@ class PieceModel:
 
         self.library = sentencepiece.SentencePieceProcessor(model_proto=model)
         self.vocabulary = MergeVocabulary(self.library)
-        self.coder = PieceCodes(self._encode_words, space_cuts)
+        self.coder = PieceCodes(self._encode_words, space_cuts, most=600_000)
 
     def merge(self, words: list[str]) -> list[list[int]]:
         """Ids of words that hold the space before them, as the library's mark for it."""

@@ -27,7 +27,7 @@ from ..sources.tables import read_table
 from .batches import map_texts, text_bytes
 from .components import components
 from .perfect_hash import mix
-from .stored import stored
+from ..session import stored
 
 WORDS = 5
 MIN_PERCENT = 75

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from .stored import stored
+from ..session import stored
 
 GROUP = ("lang", "source")
 FEATURES = ("word_length", "symbols", "dup_lines", "repeats")

@@ -14,8 +14,8 @@ from adpulse.llm.ngram_join import near_duplicates
 from adpulse.llm.packing import pack_documents
 from adpulse.llm.personal_data import mask_personal_data
 from adpulse.llm.repeated_lines import drop_repeated_lines
-from adpulse.llm.stored import stored
 from adpulse.llm.tokens import vocabulary_text
+from adpulse.session import stored
 from adpulse.sources.tables import read_table
 
 

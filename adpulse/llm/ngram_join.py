@@ -8,12 +8,13 @@ soon as its count can't reach the bound that its two sizes set:
    smallest hashes, a uniform sample of its set (or all of it). How many of them two linked
    rows share at least follows from their sizes, but for a chance of a few in a million where they are only just alike.
 2. Counts from n-grams in few rows are summed over all pairs of these rows.
-3. N-grams in many rows would give a number of pairs that grows with the square. A pair
+3. Pairs that are left get their exact overlap from all columns.
+4. N-grams in many rows would give a number of pairs that grows with the square. A pair
    that shares only such n-grams has two rows made up mostly of them. These are compared
    with the fullest row of each n-gram first. Rows that this links need no comparison with
-   each other, so only pairs across the components found so far are compared, and only where
-   they meet in one of the rarest of their n-grams: as many as the bound leaves to miss.
-4. Pairs that are left get their exact overlap from all columns.
+   each other. Components that still meet in such an n-gram form a family. A family's rows are
+   dealt into blocks of bounded size, and each pair of blocks is multiplied within a task,
+   which returns only the links that join something.
 """
 
 from __future__ import annotations
@@ -39,6 +40,11 @@ DEVIATIONS = 4.5
 #: Rows that hold an n-gram up to which all their pairs are counted.
 FEW_ROWS = 64
 
+#: The most rows and n-grams, on average, in one block of a family, and the columns that are multiplied at once.
+BLOCK_ROWS = 512
+BLOCK_GRAMS = 1 << 18
+COLUMNS = 2048
+
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _SPACE = np.zeros(256, bool)
@@ -171,14 +177,84 @@ def ngram_links(docs: DataFrame, rows: DataFrame, percent: int = MIN_PERCENT) ->
     hubs = _pairs(heavy.select("gram", "row", "n"), fullest, F.col("row_a") != F.col("row_b"), percent)
     links = stored(alike(docs, rows, counted.select("row_a", "row_b").union(hubs.select("row_a", "row_b")), percent), "links")
 
-    parts = components(links)
-    placed = (heavy.join(parts, F.col("row") == F.col("node"), "left")
-              .select("gram", "row", "n", F.coalesce("component", "row").alias("part")))
-    sizes = placed.groupBy("gram", "part").agg(F.count("*").alias("rows"))
-    largest = sizes.groupBy("gram").agg(F.max(F.struct("rows", "part")).alias("top"), F.count("*").alias("parts")).where("parts > 1")
-    placed = placed.join(largest.select("gram", F.col("top.part").alias("main")), "gram")
-    across = _pairs(placed.where("part <> main").drop("main"), placed.drop("main"), F.col("part_a") != F.col("part_b"), percent)
-    return links.union(alike(docs, rows, across.select("row_a", "row_b"), percent))
+    return links.union(family_links(docs, rows, heavy, components(links), percent))
+
+
+def family_links(docs: DataFrame, rows: DataFrame, heavy: DataFrame, parts: DataFrame, percent: int) -> DataFrame:
+    """Links between rows of different ``parts`` that meet in an n-gram of ``heavy``.
+
+    Each family's largest part needs no comparison within itself, so its blocks meet only those
+    of the other parts.
+    """
+    placed = stored(heavy.join(parts, F.col("row") == F.col("node"), "left")
+                    .select("gram", "row", "n", F.coalesce("component", "row").alias("part")), "placed-ngrams")
+    meeting = placed.groupBy("gram").agg(F.min("part").alias("b"), F.max("part").alias("last")).where("b < last").drop("last")
+    families = components(placed.join(meeting, "gram").select(F.col("part").alias("a"), "b")).toDF("part", "family")
+    members = stored(placed.select("row", "n", "part").distinct().join(families, "part"), "families")
+
+    blocks = F.greatest(F.sum("n") / BLOCK_GRAMS, F.count("*") / BLOCK_ROWS).alias("blocks")
+    dealt = (members.groupBy("family", "part").agg(blocks).groupBy("family")
+             .agg(F.max(F.struct("blocks", "part")).alias("top"), F.sum("blocks").alias("all"))
+             .select("family", F.col("top.part").alias("main"), F.ceil("top.blocks").alias("mains"),
+                     F.greatest(F.ceil(F.col("all") - F.col("top.blocks")), F.lit(1)).alias("others")))
+    own = F.col("part") == F.col("main")
+    block = F.when(own, F.col("others") + F.pmod(F.xxhash64("row"), F.col("mains"))).otherwise(F.pmod(F.xxhash64("row"), F.col("others")))
+    met = F.sequence(F.lit(0).cast("long"), F.col("others") - 1 + F.when(own, 0).otherwise(F.col("mains")))
+    pairs = (members.drop("n").join(dealt, "family").select("row", "part", "family", block.alias("block"), F.explode(met).alias("other"))
+             .select("row", "part", "family", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")))
+    sets = whole_sets(docs, rows, members.select("row"))
+    return (pairs.join(sets, "row").groupBy("family", "low", "high")
+            .applyInArrow(lambda table: block_links(table, percent), "a long, b long"))
+
+
+def block_links(table: pa.Table, percent: int) -> pa.Table:
+    """Links between the rows of blocks ``low`` and ``high`` that lie in different parts.
+
+    The product is summed over groups of columns. Of the links, those are returned that
+    connect what all of them connect.
+    """
+    row, part, block, n = (table[c].to_numpy() for c in ("row", "part", "block", "n"))
+    left, right = np.flatnonzero(block == table["low"][0].as_py()), np.flatnonzero(block == table["high"][0].as_py())
+    _, column, held = np.unique(table["grams"].combine_chunks().flatten().to_numpy(), return_inverse=True, return_counts=True)
+    owner = np.repeat(np.arange(len(row)), n)
+    several = held > 1
+    owner, column = owner[several[column]], (np.cumsum(several) - 1)[column[several[column]]]
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    shared = np.zeros((len(left), len(right)), np.float32)
+    for first in range(0, int(several.sum()), COLUMNS):
+        here = slice(*np.searchsorted(column, [first, first + COLUMNS]))
+        entries = np.zeros((len(row), COLUMNS), np.float32)
+        entries[owner[here], column[here] - first] = 1
+        shared += entries[left] @ entries[right].T
+    linked = np.zeros((len(row), len(row)), bool)
+    linked[np.ix_(left, right)] = ((100 * shared >= percent * (n[left][:, None] + n[right] - shared))
+                                   & (part[left][:, None] != part[right]))
+    a, b = spanning_links(linked | linked.T)
+    return pa.table({"a": row[a], "b": row[b]})
+
+
+def spanning_links(linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """As few of the links of a symmetric matrix as connect the same rows."""
+    new, a, b = np.ones(len(linked), bool), [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    for start in range(len(linked)):
+        reached = [start] if new[start] else []
+        new[start] = False
+        while reached:
+            at = reached.pop()
+            near = np.flatnonzero(linked[at] & new)
+            new[near] = False
+            a.append(np.full(len(near), at))
+            b.append(near)
+            reached += near.tolist()
+    return np.concatenate(a), np.concatenate(b)
+
+
+def whole_sets(docs: DataFrame, rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``row``, ``n`` and all ``grams`` of the ``wanted`` rows."""
+    some = rows.join(wanted, "row", "left_semi").select(F.col("first_id").alias("doc_id")).distinct()
+    sets = ngram_rows(docs.join(some, "doc_id", "left_semi"), None)
+    return stored(sets.groupBy("row").agg(F.first("n").alias("n"), F.first("grams").alias("grams")), "ngram-sets")
 
 
 def alike(docs: DataFrame, rows: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
@@ -190,9 +266,7 @@ def alike(docs: DataFrame, rows: DataFrame, pairs: DataFrame, percent: int) -> D
               .where(F.size(F.array_intersect("grams_a", "grams_b"))
                      >= F.least(_least_shared(F.col("n_a"), percent), _least_shared(F.col("n_b"), percent))))
     pairs = stored(likely.select("a", "b"), "pairs")
-    wanted = pairs.select(F.col("a").alias("row")).union(pairs.select("b")).distinct()
-    some = rows.join(wanted, "row").select(F.col("first_id").alias("doc_id")).distinct()
-    sets = stored(ngram_rows(docs.join(some, "doc_id", "left_semi"), None).groupBy("row").agg(F.first("n").alias("n"), F.first("grams").alias("grams")), "ngram-sets")
+    sets = whole_sets(docs, rows, pairs.select(F.col("a").alias("row")).union(pairs.select("b")))
     both = (pairs.join(sets.toDF("a", "n_a", "grams_a"), "a").join(sets.toDF("b", "n_b", "grams_b"), "b")
             .withColumn("both", F.size(F.array_intersect("grams_a", "grams_b"))))
     return both.where(100 * F.col("both") >= percent * (F.col("n_a") + F.col("n_b") - F.col("both"))).select("a", "b")

@@ -45,8 +45,8 @@ def empty(spark):
     return spark.createDataFrame([], SCHEMA)
 
 
-def test_groups_equal_brute_force(docs, empty):
-    rows = {r.doc_id: r.text for r in docs.collect() if r.doc_id is not None}
+def brute_force_groups(rows):
+    """Set size and smallest linked id of each text in ``rows``, by id."""
     sets = {}
     for i, text in rows.items():
         w = WORDS.findall(re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
@@ -59,11 +59,27 @@ def test_groups_equal_brute_force(docs, empty):
             for b in rows:
                 if group[b] < group[a] and sets[a] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
                     group[a], changed = group[b], True
+    return {i: (len(sets[i]), group[i]) for i in rows}
+
+
+def test_groups_equal_brute_force(docs, empty):
+    rows = {r.doc_id: r.text for r in docs.collect() if r.doc_id is not None}
     found = {r.doc_id: (r.n_shingles, r.component_id) for r in ngram_join.near_duplicates(docs).collect()}
-    assert {i: found[i] for i in rows} == {i: (len(sets[i]), group[i]) for i in rows}
+    assert {i: found[i] for i in rows} == brute_force_groups(rows)
     assert ngram_join.near_duplicates(empty).count() == 0
 
 
+def test_many_copies_that_are_half_alike(spark, monkeypatch):
+    monkeypatch.setattr(ngram_join, "BLOCK_ROWS", 40)
+    rng = random.Random(5)
+    base = sentence(rng, 150).split()
+    rows = {i: " ".join(w if rng.random() > 0.024 else sentence(rng, 1) for w in base) for i in range(150)}
+    want = brute_force_groups(rows)
+    assert 10 < len({component for _, component in want.values()}) < 140
+    found = ngram_join.near_duplicates(spark.createDataFrame(list(rows.items()), "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == want
+
+
 def test_repeated_windows_of_lines_go(docs, empty):
     rows = sorted({(r.doc_id, r.text) for r in docs.collect() if r.doc_id is not None and r.text is not None})
     seen, want = set(), {}

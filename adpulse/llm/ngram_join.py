@@ -21,7 +21,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
@@ -157,8 +157,9 @@ def ngram_links(docs: DataFrame, rows: DataFrame, percent: int = MIN_PERCENT) ->
     common = entries.groupBy("gram").agg(F.count("*").alias("held")).where("held > 1")
     shared = stored(entries.join(common, "gram"), "shared-ngrams")
     few, many = shared.where(F.col("held") <= FEW_ROWS), shared.where(F.col("held") > FEW_ROWS)
-    # How many of a row's leading n-grams are in many rows.
-    full = many.groupBy("row", "n").agg(F.count("*").alias("full"))
+    # A row's leading n-grams that are in many rows, the rarest first: ``LEADS`` at most.
+    full = stored(many.groupBy("row", "n").agg(F.sort_array(F.collect_list(F.struct("held", "gram"))).alias("common"))
+                  .withColumn("full", F.size("common")), "common-ngrams")
     least = F.least(_least_shared(F.col("n_a"), percent), _least_shared(F.col("n_b"), percent))
 
     one = few.select("gram", "row", "n")
@@ -169,10 +170,9 @@ def ngram_links(docs: DataFrame, rows: DataFrame, percent: int = MIN_PERCENT) ->
 
     # Rows that may link through such n-grams alone, with the rarest of these: of two rows that
     # share ``least`` of them, each has one of the shared ones among its first.
-    rarest = Window.partitionBy("row", "n").orderBy("held", "gram")
-    heavy = stored(many.join(full, ["row", "n"]).withColumn("place", F.row_number().over(rarest))
-                   .where(F.col("place") <= F.col("full") - _least_shared(F.col("n"), percent) + 1)
-                   .select("gram", "row", "n", "full"), "common-ngrams")
+    first = F.slice("common", F.lit(1), (F.col("full") - _least_shared(F.col("n"), percent) + 1).cast("int"))
+    heavy = (full.where(F.col("full") >= _least_shared(F.col("n"), percent))
+             .select("row", "n", "full", F.explode(first.getField("gram")).alias("gram")))
     fullest = heavy.groupBy("gram").agg(F.max(F.struct("full", "n", "row")).alias("top")).select("gram", "top.row", "top.n")
     hubs = _pairs(heavy.select("gram", "row", "n"), fullest, F.col("row_a") != F.col("row_b"), percent)
     links = stored(alike(docs, rows, counted.select("row_a", "row_b").union(hubs.select("row_a", "row_b")), percent), "links")

@@ -2,7 +2,8 @@
 
 Every window of three consecutive lines is hashed. A window found in several places stays
 where it is first, by document and position; the lines that its later occurrences cover go.
-Lines without visible characters take no part: a window reaches over them, and they go with it.
+A text of fewer lines is one window, so its later copies go too. Lines without visible
+characters take no part: a window reaches over them, and they go with it.
 """
 
 from __future__ import annotations
@@ -24,9 +25,9 @@ def line_windows(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``text_hash``, ``at`` and ``window`` (a 128-bit hash) of every window of lines."""
     lines = F.filter(F.split("text", "\n", -1), lambda line: line.rlike(r"\S"))
     hashed = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.transform(lines, F.md5).alias("lines"))
-    count = F.size("lines") - (WINDOW_LINES - 1)
+    count = F.greatest(F.size("lines") - (WINDOW_LINES - 1), F.lit(1))
     windows = F.transform(F.sequence(F.lit(1), count), lambda i: F.unhex(F.md5(F.array_join(F.slice("lines", i, WINDOW_LINES), ""))))
-    return hashed.where(count > 0).select("doc_id", "text_hash", F.posexplode(windows).alias("at", "window"))
+    return hashed.where(F.size("lines") > 0).select("doc_id", "text_hash", F.posexplode(windows).alias("at", "window"))
 
 
 def later_windows(docs: DataFrame) -> DataFrame:
@@ -42,7 +43,7 @@ def without_windows(text: str, later: list[int]) -> str:
     """``text`` without the lines that the windows starting at its visible lines ``later`` cover."""
     lines = text.split("\n")
     visible = [i for i, line in enumerate(lines) if _VISIBLE.search(line)]
-    covered = {i for at in later for i in range(visible[at], visible[at + WINDOW_LINES - 1] + 1)}
+    covered = {i for at in later for i in range(visible[at], visible[min(at + WINDOW_LINES, len(visible)) - 1] + 1)}
     kept = [line for i, line in enumerate(lines) if i not in covered]
     return "\n".join(kept) if len(visible) > sum(i in covered for i in visible) else ""
 
@@ -60,9 +61,10 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` without the lines of later occurrences of any window of three lines.
 
     All rows and columns stay, ``n_chars`` follows the text where there is one. A text that
-    loses all visible lines becomes empty; null texts and texts of fewer lines stay as they
-    are. Rows that repeat both ``doc_id`` and text count as one document and keep the same
-    lines. A null ``doc_id`` comes before all others.
+    loses all visible lines becomes empty, as do later copies of a text of one or two; null
+    texts and those without visible lines stay as they are. Rows that repeat both ``doc_id``
+    and text count as one document and keep the same lines. A null ``doc_id`` comes before all
+    others.
     """
     later = later_windows(docs).select(F.col("doc_id").alias("_doc_id"), F.col("text_hash").alias("_text_hash"), F.col("later").alias("_later"))
     found = docs.join(later, F.col("doc_id").eqNullSafe(F.col("_doc_id")) & (F.xxhash64("text") == F.col("_text_hash")), "left")

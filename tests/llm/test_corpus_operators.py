@@ -87,10 +87,10 @@ def test_repeated_windows_of_lines_go(docs, empty):
         lines = text.split("\n")
         visible = [k for k, x in enumerate(lines) if re.search(r"\S", x, re.ASCII)]
         gone = set()
-        for a in range(len(visible) - 2):
+        for a in range(max(len(visible) - 2, min(len(visible), 1))):
             window = tuple(lines[k] for k in visible[a:a + 3])
             if window in seen:
-                gone |= set(range(visible[a], visible[a + 2] + 1))
+                gone |= set(range(visible[a], visible[a:a + 3][-1] + 1))
             seen.add(window)
         want[i] = text if not gone else "\n".join(x for k, x in enumerate(lines) if k not in gone) if set(visible) - gone else ""
     out = repeated_lines.drop_repeated_lines(docs)
@@ -99,6 +99,12 @@ def test_repeated_windows_of_lines_go(docs, empty):
     assert repeated_lines.drop_repeated_lines(empty).count() == 0
 
 
+def test_copies_of_texts_with_few_lines_go(spark):
+    texts = ["one long line", "first\n\nsecond", "one long line", "first\nsecond", "first", "one long line\nfirst\nsecond", " \n", " \n"]
+    out = repeated_lines.drop_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert [r.text for r in out.orderBy("doc_id").collect()] == [*texts[:2], "", "", *texts[4:]]
+
+
 def test_packing_keeps_every_id(docs, empty):
     from tokenizers import Tokenizer
 

@@ -1,9 +1,10 @@
 """Personal data in texts: patterns propose spans, validators confirm them, context decides the rest.
 
 Four kinds are confirmed by their form alone: e-mail addresses, IPv4 addresses, payment card
-numbers (Luhn) and international phone numbers. Bank account numbers (IBAN) must pass the
-mod-97 check. Weaker forms, national phone numbers and social security numbers, start with a
-low score that words nearby raise or lower; they count from ``MIN_SCORE`` on.
+numbers (Luhn) and international phone numbers. Bank account numbers (IBAN) must have the
+length that their country sets and pass the mod-97 check. Weaker forms, national phone numbers
+and social security numbers, start with a low score that words nearby raise or lower; they
+count from ``MIN_SCORE`` on.
 """
 
 from __future__ import annotations
@@ -80,6 +81,31 @@ def _emails(text: str) -> Iterator[tuple[int, int]]:
         at = text.find("@", max(at + 1, end))
 
 
+#: Characters in an account number of each country, those that use the format unregistered included.
+_IBAN_LENGTHS = {country: length for length, countries in {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+    31: "MT SC", 32: "LC", 33: "RU"}.items() for country in countries.split()}
+_IBAN_START = re.compile(r"\b([A-Z]{2})[0-9]{2}(?=[ ]?[A-Z0-9]{4})")
+_IBAN_REST = {n: re.compile(f"(?:[ ]?[A-Z0-9]{{4}}){{{n // 4 - 1}}}" + (f"[ ]?[A-Z0-9]{{{n % 4}}}" if n % 4 else "") + "(?![0-9])")
+              for n in set(_IBAN_LENGTHS.values())}
+
+
+def _ibans(text: str) -> Iterator[tuple[int, int]]:
+    """Account numbers as long as their country sets, whatever word or number follows. After
+    one whose check digits are wrong, the search goes on within it."""
+    end = 0
+    for start in _IBAN_START.finditer(text):
+        if start.start() < end or start[1] not in _IBAN_LENGTHS:
+            continue
+        rest = _IBAN_REST[_IBAN_LENGTHS[start[1]]].match(text, start.end())
+        if rest and mod_97(text[start.start():rest.end()].replace(" ", "")):
+            end = rest.end()
+            yield start.start(), end
+
+
 def _words(*words: str) -> re.Pattern:
     return re.compile(r"\b(" + "|".join(words) + r")\b", re.IGNORECASE)
 
@@ -98,8 +124,7 @@ _NOT_A_NUMBER = _words("isbn", "order", "invoice", "version", "serial", "ticket"
 
 #: Kinds that need a check sum or context.
 WEIGHED = (
-    Kind("iban", _matches(r"\b[A-Z]{2}[0-9]{2}(?:[ ]?[A-Z0-9]{4}){2,7}(?:[ ]?[A-Z0-9]{1,3})?\b"),
-         lambda s: 15 <= len(s.replace(" ", "")) <= 34 and mod_97(s.replace(" ", ""))),
+    Kind("iban", _ibans, lambda s: True),
     Kind("national_phone", _matches(r"(?<![\w+.)-])(?:\([0-9]{3}\) ?|[0-9]{3}[ -])[0-9]{3}-[0-9]{4}(?![\w-])"),
          lambda s: True, 0.3, _words("phone", "call", "tel", "mobile", "fax", "telefon", "téléphone", "teléfono"), _NOT_A_NUMBER),
     Kind("ssn", _matches(r"(?<![\w-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![\w-])"),

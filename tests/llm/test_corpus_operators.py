@@ -162,6 +162,17 @@ def test_personal_data():
     assert spans("call 269-555-3296") and not spans("order 269-555-3296") and not spans("9" * 50_000)
 
 
+def test_account_numbers_before_other_words():
+    # Published example numbers, in sentences made up for this test.
+    accounts = ["BE68 5390 0754 7034", "ES9121000418450200051332", "FR14 2004 1010 0505 0001 3M02 606", "NO93 8601 1117 947",
+                "MT84MALT011000012345MTLCAST001S", "DE89 3704 0044 0532 0130 00"]
+    for account in accounts:
+        for text in ("{}", "to {} BIC GEBABEBB", "{} EUR", "{} 1234 5", "{}.", "DE00 {} AB12", "{} {} EUR"):
+            found = [(k, text.format(account, account)[a:b]) for k, a, b, _ in personal_data.find_spans(text.format(account, account), personal_data.WEIGHED)]
+            assert found == [("iban", account)] * text.count("{}"), text
+    assert not personal_data.find_spans("BE69 5390 0754 7034 BIC, ZZ68 5390 0754 7034", personal_data.WEIGHED)
+
+
 def test_languages_of_held_out_texts(spark, empty):
     rng = random.Random(5)
     letters = {"aa": "abcde", "bb": "defgh"}

@@ -6,7 +6,7 @@ soon as its count can't reach the bound that its two sizes set:
 
 1. Equal rows are taken once. The first block holds each row's ``LEADS`` n-grams of the
    smallest hashes, a uniform sample of its set (or all of it). How many of them two linked
-   rows share at least follows from their sizes, but for a chance of a few in a million where they are only just alike.
+   rows share at least follows from their sizes, but for a chance below one in a million million.
 2. Counts from n-grams in few rows are summed over all pairs of these rows.
 3. Pairs that are left get their exact overlap from all columns.
 4. N-grams in many rows would give a number of pairs that grows with the square. A pair
@@ -35,7 +35,7 @@ MIN_PERCENT = 75
 LEADS = 64
 
 #: Standard deviations below its mean that a sample's share of common n-grams may lie.
-DEVIATIONS = 4.5
+DEVIATIONS = 8
 
 #: Rows that hold an n-gram up to which all their pairs are counted.
 FEW_ROWS = 64

@@ -3,6 +3,7 @@
 All texts, addresses, numbers and pages are made up for these tests.
 """
 
+import math
 import os
 import random
 import re
@@ -80,6 +81,16 @@ def test_many_copies_that_are_half_alike(spark, monkeypatch):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == want
 
 
+def test_samples_lose_no_link(spark):
+    """A text of n n-grams that holds another of three quarters of them: the sample shares enough."""
+    sizes = spark.createDataFrame([(n, n * 3 // 4) for n in (64, 80, 100, 400, 20_000)], "n long, part long")
+    bounds = [ngram_join._least_shared(sizes[c], 75).alias(c) for c in ("n", "part")]
+    for (n, part), least in zip(sizes.collect(), sizes.select(*bounds).collect(), strict=True):
+        drawn = ngram_join.LEADS
+        lost = sum(math.comb(part, k) * math.comb(n - part, drawn - k) for k in range(min(least)))
+        assert lost * 10**12 < math.comb(n, drawn)
+
+
 def test_repeated_windows_of_lines_go(docs, empty):
     rows = sorted({(r.doc_id, r.text) for r in docs.collect() if r.doc_id is not None and r.text is not None})
     seen, want = set(), {}

@@ -7,12 +7,27 @@ the list itself then removes the false positives. Both are plain DataFrame opera
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..sources.tables import read_table
+
 #: (verdict, host, start of the path): a rule holds for its host and all subdomains.
 Rule = tuple[str, str, str]
 
+RULES: list[Rule] = [("allow", "org", "/"), ("block", "example.org", "/es/"), ("block", "example.org", "/en/1"),
+                     ("allow", "com", "/fr/"), ("block", "com", "/de/")]
+
+#: Whole words in a host name that tell of unwanted pages, by what such hosts offer.
+UNWANTED = {
+    "gambling": ("casino", "casinos", "bet", "bets", "betting", "poker", "slots"),
+    "medicines": ("pill", "pills", "viagra", "cialis"),
+    "adult content": ("adult", "porn", "sex", "xxx"),
+    "advertising": ("ads", "adserver", "tracker"),
+    "link farms": ("spam",),
+}
+_UNWANTED_HOST = "(^|[^a-z])(" + "|".join(w for words in UNWANTED.values() for w in words) + ")([^a-z]|$)"
+
 #: Listed addresses for one block of the filter: 16 bits each.
 ADDRESSES_PER_BLOCK = 16
 _WORDS = 4
@@ -84,3 +99,10 @@ def judge_urls(pages: DataFrame, listed: DataFrame, rules: list[Rule]) -> DataFr
     verdict = F.coalesce("_rule.verdict", F.when(F.col("_listed"), "block").otherwise("allow"))
     return (asked.join(found, "_address", "left")
             .select(*kept, "host", "path", F.col("_rule.text").alias("rule"), verdict.alias("verdict")))
+
+
+def judged_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The filter over all pages. Addresses on hosts whose name has a word of ``UNWANTED`` make the list."""
+    pages = read_table(spark, tables_dir, "pages").select("page_id", "url")
+    listed = pages.where(host_of(F.col("url")).rlike(_UNWANTED_HOST)).select(canonical_address(F.col("url")).alias("address"))
+    return judge_urls(pages, listed, RULES).drop("url")

@@ -12,6 +12,7 @@ blocks is one group of work and keeps the best few for each query.
 from __future__ import annotations
 
 import math
+from bisect import bisect_left
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,9 @@ NEAREST = 20
 BLOCK_VECTORS = 8192
 BLOCK_QUERIES = 4096
 
+#: Queries whose windows are laid out at once.
+WINDOW_QUERIES = 256
+
 PROJECTIONS = 96
 COLLISIONS = 0.6  # share of the directions in which a vector must be near a query
 WIDEN = 1.3
@@ -34,7 +38,7 @@ VERIFY_LEAST = 400
 
 
 class CollisionIndex:
-    """Sorted projections of one block of vectors."""
+    """Sorted projections of one block of vectors, and each vector's place in them."""
 
     def __init__(self, vectors: np.ndarray, largest: float):
         self.vectors = vectors
@@ -42,31 +46,46 @@ class CollisionIndex:
         points = np.hstack([points, np.sqrt(np.maximum(0, 1 - (points ** 2).sum(axis=1)))[:, None]])
         self.directions = np.random.default_rng(7).standard_normal((points.shape[1], PROJECTIONS))
         values = points @ self.directions
-        self.order = np.argsort(values, axis=0, kind="stable").T.copy()
         self.sorted = np.sort(values, axis=0).T.copy()
+        order = np.argsort(values, axis=0, kind="stable").T
+        self.place = np.empty(order.shape, np.min_scalar_type(len(vectors)))
+        np.put_along_axis(self.place, order, np.arange(len(vectors), dtype=self.place.dtype)[None], axis=1)
         self.width = float(np.median(self.sorted[:, -1] - self.sorted[:, 0])) / 50 + 1e-9
 
-    def candidates(self, query: np.ndarray) -> np.ndarray:
-        """Rows near the query in enough directions, or all rows if there are few."""
+    def windows(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """First and last entries, by query, width and direction, of the windows around ``queries``.
+        The last width reaches over everything."""
+        at = queries / np.sqrt((queries ** 2).sum(axis=1))[:, None] @ self.directions[:-1]
+        farthest = max(np.abs(at - self.sorted[:, end]).max() for end in (0, -1))
+        widths = self.width * WIDEN ** np.arange(2 + max(0, math.ceil(math.log(farthest / self.width, WIDEN))))
+        shape = (len(queries), len(widths), PROJECTIONS)
+        low, high = np.empty(shape, np.int32), np.empty(shape, np.int32)
+        for k, values in enumerate(self.sorted):
+            low[:, :, k] = np.searchsorted(values, at[:, k, None] - widths)
+            high[:, :, k] = np.searchsorted(values, at[:, k, None] + widths, side="right")
+        return low, high
+
+    def candidates(self, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+        """Rows near a query in enough directions: its windows widen until there are enough of them."""
         n = len(self.vectors)
-        wanted = max(VERIFY_LEAST, int(VERIFY_SHARE * n))
-        if n <= wanted:
-            return np.arange(n)
-        at = query / math.sqrt(float(query @ query)) @ self.directions[:-1]
-        width, need = self.width, math.ceil(COLLISIONS * PROJECTIONS)
-        while True:
-            windows = [order[np.searchsorted(values, x - width):np.searchsorted(values, x + width, side="right")]
-                       for values, order, x in zip(self.sorted, self.order, at, strict=True)]
-            found = np.flatnonzero(np.bincount(np.concatenate(windows), minlength=n) >= need)
-            if len(found) >= wanted:
-                return found
-            width *= WIDEN
-
-
-def nearest_rows(index: CollisionIndex, ids: np.ndarray, query: np.ndarray, own: int, most: int) -> tuple[np.ndarray, np.ndarray]:
-    """Ids and inner products of the best ``most`` rows, ties to smaller ids, without the query's own."""
-    rows = index.candidates(query)
+        wanted, need = min(n, max(VERIFY_LEAST, int(VERIFY_SHARE * n))), math.ceil(COLLISIONS * PROJECTIONS)
+
+        def near(k: int) -> np.ndarray:
+            # A place below the window wraps around to a large number.
+            inside = self.place - low[k].astype(self.place.dtype)[:, None] < (high - low)[k].astype(self.place.dtype)[:, None]
+            return inside.view(np.uint8).sum(axis=0, dtype=np.uint8) >= need
+
+        # Wider windows hold all that narrower ones do, so the first width that is enough is found by halving.
+        return np.flatnonzero(near(bisect_left(range(len(low) - 1), wanted, key=lambda k: np.count_nonzero(near(k)))))
+
+
+def nearest_rows(index: CollisionIndex, ids: np.ndarray, rows: np.ndarray, query: np.ndarray, own: int, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """Ids and inner products of the best ``most`` of ``rows``, ties to smaller ids, without the query's own."""
     rows = rows[ids[rows] != own]
+    if len(rows) > most:  # those that a fast product, which may round otherwise, leaves in doubt
+        rough = (index.vectors @ query)[rows]
+        least = np.partition(rough, -most)[-most]
+        rows = rows[rough >= least - 1e-9 * np.abs(rough).max()]
     scores = (index.vectors[rows] * query).sum(axis=1)  # row by row, so that equal vectors score equally
     best = np.lexsort((ids[rows], -scores))[:most]
     return ids[rows][best], scores[best]
@@ -99,9 +118,10 @@ def search(vectors: DataFrame, queries: DataFrame, most: int = NEAREST) -> DataF
         out = []
         if not asks.all():
             index, known = CollisionIndex(points[~asks], largest), ids[~asks]
-            for own, query in zip(ids[asks].tolist(), points[asks], strict=True):
-                near, scores = nearest_rows(index, known, query, own, most)
-                out.append((np.full(len(near), own), near, scores))
+            for part in np.array_split(np.flatnonzero(asks), -(-int(asks.sum()) // WINDOW_QUERIES) or 1):
+                for k, low, high in zip(part.tolist(), *index.windows(points[part]), strict=True) if len(part) else ():
+                    near, scores = nearest_rows(index, known, index.candidates(low, high), points[k], ids[k], most)
+                    out.append((np.full(len(near), ids[k]), near, scores))
         columns = [np.concatenate(c) for c in zip(*out, strict=True)] if out else [np.zeros(0, int), np.zeros(0, int), np.zeros(0)]
         return pa.table(dict(zip(("query_id", "vec_id", "score"), columns, strict=True)))
 

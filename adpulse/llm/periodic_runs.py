@@ -59,10 +59,13 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 @dataclass
 class Level:
-    """One level of the grammar, by places in the text: where a symbol starts or ends there, which one and how long."""
+    """One level of the grammar: its symbols, their lengths in words, and how often each stands in a
+    row from here on and up to here; and by places in the text, which symbol starts or ends there."""
 
     symbol: np.ndarray
     length: np.ndarray
+    ahead: np.ndarray
+    behind: np.ndarray
     starting: np.ndarray
     ending: np.ndarray
 
@@ -71,7 +74,11 @@ def _level(symbols: np.ndarray, starts: np.ndarray, n: int) -> Level:
     starting, ending = np.full(n + 1, -1, np.int32), np.full(n + 1, -1, np.int32)
     numbers = np.arange(len(symbols), dtype=np.int32)
     starting[starts[:-1]], ending[starts[1:]] = numbers, numbers
-    return Level(symbols.astype(np.int32), np.diff(starts).astype(np.int32), starting, ending)
+    first = np.flatnonzero(np.concatenate([[True], symbols[1:] != symbols[:-1]]))
+    times = np.diff(first, append=len(symbols))
+    behind = (numbers - np.repeat(first, times) + 1).astype(np.int32)
+    ahead = (np.repeat(times, times) + 1 - behind).astype(np.int32)
+    return Level(symbols.astype(np.int32), np.diff(starts).astype(np.int32), ahead, behind, starting, ending)
 
 
 def _renamed(*parts: np.ndarray) -> np.ndarray:
@@ -105,8 +112,9 @@ def grammar(words: np.ndarray) -> list[Level]:
 def common_extension(levels: list[Level], a: np.ndarray, b: np.ndarray, end: np.ndarray, forward: bool) -> np.ndarray:
     """How many words from ``a`` and from ``b`` on are equal, before either passes ``end``.
 
-    Backward, the words before ``a`` and ``b`` are compared. Equal symbols are passed at once, and
-    the next level is tried after each; unequal ones send the comparison a level down.
+    Backward, the words before ``a`` and ``b`` are compared. Equal symbols are passed at once, with all
+    that both places repeat of them, and the next level is tried then; unequal ones send the
+    comparison a level down.
     """
     step = 1 if forward else -1
     passed, height, active = np.zeros(len(a), np.int64), np.zeros(len(a), np.int64), np.arange(len(a))
@@ -117,33 +125,57 @@ def common_extension(levels: list[Level], a: np.ndarray, b: np.ndarray, end: np.
             level, rows = levels[k], active[mine]
             at = level.starting if forward else level.ending
             x, y = at[a[rows] + step * passed[rows]], at[b[rows] + step * passed[rows]]
-            same = (x >= 0) & (y >= 0) & (level.symbol[x] == level.symbol[y])
-            same &= passed[rows] + level.length[x] <= end[rows]
-            passed[rows[same]] += level.length[x[same]]
+            in_a_row = level.ahead if forward else level.behind
+            times = np.minimum(np.minimum(in_a_row[x], in_a_row[y]), (end[rows] - passed[rows]) // level.length[x])
+            same = (x >= 0) & (y >= 0) & (level.symbol[x] == level.symbol[y]) & (times > 0)
+            passed[rows[same]] += (times * level.length[x])[same]
             moved[mine] = same
         height[active] = np.where(moved, np.minimum(height[active] + 1, len(levels) - 1), height[active] - 1)
         active = active[height[active] >= 0]
     return passed
 
 
-def find_runs(words: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """All runs of texts whose words end at ``ends``: rows of text, start, length and period, in order."""
-    firsts = np.concatenate([[0], ends[:-1]]).astype(np.int64)[:len(ends)]
+def likely_runs(words: np.ndarray, firsts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Text, period and place of every point on the grids that may lie in a run.
+
+    A run reaches over a whole step of its grid, so beside a point in it at least half a step
+    repeats too, on one side. A few words of that are tried.
+    """
     sizes = np.where(ends - firsts >= MIN_WORDS, (ends - firsts) // MIN_PERIODS, 0)
     text = np.repeat(np.arange(len(ends)), sizes)
     period = np.arange(len(text)) - np.repeat(np.cumsum(sizes) - sizes, sizes) + 1
     grid = np.maximum(MIN_WORDS, MIN_PERIODS * period) - period
     places = -(-(ends[text] - firsts[text] - period) // grid)
-    text, period, grid = (np.repeat(x, places) for x in (text, period, grid))
-    at = firsts[text] + grid * (np.arange(len(text)) - np.repeat(np.cumsum(places) - places, places))
-    same = words[at] == words[at + period]
-    text, period, at = text[same], period[same], at[same]
+    at = np.repeat(firsts[text] - grid * (np.cumsum(places) - places), places) + np.repeat(grid, places) * np.arange(places.sum())
+    again = np.flatnonzero(words[at] == words[at + np.repeat(period, places)])
+    row = np.repeat(np.arange(len(text)), places)[again]
+    text, period, at = text[row], period[row], at[again]
+
+    def repeats(step: int) -> np.ndarray:
+        near = np.clip(at + step, 0, len(words) - 1)
+        return words[near] == words[np.minimum(near + period, len(words) - 1)]
+
+    tried = range(1, (MIN_WORDS - MIN_WORDS // MIN_PERIODS) // 4)
+    likely = np.all([repeats(k) for k in tried], axis=0) | np.all([repeats(-k) for k in tried], axis=0)
+    return text[likely], period[likely], at[likely]
+
+
+def find_runs(words: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """All runs of texts whose words end at ``ends``: rows of text, start, length and period, in order."""
+    firsts = np.concatenate([[0], ends[:-1]]).astype(np.int64)[:len(ends)]
+    text, period, at = likely_runs(words, firsts, ends)
     if not len(at):
         return np.zeros((0, 4), np.int64)
-    levels = grammar(words)
-    after = common_extension(levels, at, at + period, ends[text] - at - period, True)
-    before = common_extension(levels, at, at + period, at - firsts[text], False)
-    start, length = at - before - firsts[text], before + after + period
+    # Only texts with such places are compressed.
+    some, own = np.unique(text, return_inverse=True)
+    lengths = (ends - firsts)[some]
+    last = np.cumsum(lengths)
+    first = last - lengths
+    levels = grammar(words[np.repeat(firsts[some] - first, lengths) + np.arange(last[-1])])
+    at = at - firsts[text] + first[own]
+    after = common_extension(levels, at, at + period, last[own] - at - period, True)
+    before = common_extension(levels, at, at + period, at - first[own], False)
+    start, length = at - before - first[own], before + after + period
     long = length >= np.maximum(MIN_WORDS, MIN_PERIODS * period)
     found = np.unique(np.stack([text, start, length, period], axis=1)[long], axis=0)
     # Multiples of a run's smallest period give the same stretch again.

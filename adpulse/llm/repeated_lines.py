@@ -2,6 +2,7 @@
 
 Every window of three consecutive lines is hashed. A window found in several places stays
 where it is first, by document and position; the lines that its later occurrences cover go.
+Within one text, an occurrence is a later one if it starts after the first one's lines.
 A text of fewer lines is one window, so its later copies go too. Lines without visible
 characters take no part: a window reaches over them, and they go with it.
 """
@@ -35,7 +36,9 @@ def later_windows(docs: DataFrame) -> DataFrame:
     windows = line_windows(docs)
     place = F.struct("doc_id", "text_hash", "at")
     first = windows.groupBy("window").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first <> last")
-    later = windows.join(first.drop("last"), "window").where(place > F.col("first"))
+    # In a text that repeats a line, windows overlap their own first occurrence; its lines stay.
+    own = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("text_hash") == F.col("first.text_hash")) & (F.col("at") < F.col("first.at") + WINDOW_LINES)
+    later = windows.join(first.drop("last"), "window").where((place > F.col("first")) & ~own)
     return later.groupBy("doc_id", "text_hash").agg(F.collect_set("at").alias("later"))
 
 

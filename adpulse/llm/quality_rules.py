@@ -2,8 +2,8 @@
 
 For every language and source the minimum covariance determinant gives a mean and covariance
 that outliers can't pull: starting from medians, the three quarters of documents nearest to
-the centre are chosen and measured again until they settle. Documents with too large a
-Mahalanobis distance are rejected. All of it is DataFrame functions; a group's estimates are
+the centre are chosen and measured again, three times. Documents with too large a
+Mahalanobis distance are rejected. Sources with a few documents are judged by their language. All of it is DataFrame functions; a group's estimates are
 sums over its documents, added up before the shuffle, so large groups need no special care.
 """
 
@@ -20,6 +20,9 @@ FEATURES = ("word_length", "symbols", "dup_lines", "repeats")
 STEPS = 3
 SUBSET = 0.75
 
+#: Documents that a language's source needs for estimates of its own.
+LEAST_GROUP = 20
+
 #: Squared distance beyond which a document is rejected: about the largest that a billion
 #: normal documents have with four features.
 LIMIT = 46.0
@@ -112,11 +115,12 @@ def _estimate(rows: DataFrame) -> DataFrame:
 
 def robust_estimates(rows: DataFrame) -> DataFrame:
     """Minimum-covariance-determinant estimates of each ``group`` of ``rows``."""
-    centre = rows.groupBy("group").agg(*(F.percentile_approx(name, 0.5).alias(f"mean_{i}") for i, name in enumerate(FEATURES)))
+    # The small tables are stored, so that Spark knows their size and needn't shuffle the documents to join them.
+    centre = stored(rows.groupBy("group").agg(*(F.percentile_approx(name, 0.5).alias(f"mean_{i}") for i, name in enumerate(FEATURES))), "centres")
     near = rows.join(centre, "group").withColumn("distance", sum(
         (F.pow(F.col(name) - F.col(f"mean_{i}"), 2) for i, name in enumerate(FEATURES)), F.lit(0.0)))
     for _ in range(STEPS):
-        reach = near.groupBy("group").agg(F.percentile_approx("distance", SUBSET).alias("reach"))
+        reach = stored(near.groupBy("group").agg(F.percentile_approx("distance", SUBSET).alias("reach")), "reaches")
         subset = near.join(reach, "group").where("distance <= reach").select("group", *FEATURES)
         estimate = stored(_estimate(subset), "estimates")
         near = _distance(rows.join(estimate, "group"))
@@ -129,13 +133,17 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     ``docs`` has ``doc_id``, ``text``, ``lang`` and ``source``; other columns are ignored. Fixed
     rules reject texts of fewer than 50 words and those of which repeated 3-word windows cover
     more than half. The others are compared with those of their language and source, where null
-    is a value of its own. Repeated rows count each, an empty table gives no rows.
+    is a value of its own, or of their language if these are fewer than ``LEAST_GROUP``. Repeated rows count each, an empty table gives no rows.
     """
     counted = text_statistics(docs.select("doc_id", "text", F.struct(*GROUP).alias("_group")))
-    rows = stored(_features(counted.withColumn("group", F.to_json("_group")).drop("_group")).withColumn(
+    named = {"group": F.to_json("_group"), "language": F.to_json(F.struct(F.col("_group.lang").alias("all_of")))}
+    rows = stored(_features(counted.withColumns(named).drop("_group")).withColumn(
         "base_failed", (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))), "statistics")
-    estimates = robust_estimates(rows.where("not base_failed").select("group", *FEATURES))
-    judged = _distance(rows.join(estimates, "group", "left"))
+    compared = rows.where("not base_failed")
+    sizes = compared.groupBy("group", "language").agg(F.count("*").alias("held"))
+    chosen = stored(sizes.select("group", F.when(F.col("held") < LEAST_GROUP, F.col("language")).otherwise(F.col("group")).alias("judged_by")), "groups")
+    estimates = robust_estimates(compared.select(F.explode(F.array("group", "language")).alias("group"), *FEATURES))
+    judged = _distance(rows.join(chosen, "group", "left").join(estimates.withColumnRenamed("group", "judged_by"), "judged_by", "left"))
     kept = ~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= LIMIT)
     return judged.select("doc_id", *_STATISTICS, "base_failed", kept.alias("kept"), "distance")
 

@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..sources.tables import read_table
 from .batches import map_texts
@@ -31,6 +32,9 @@ UNDETERMINED = "und"
 SAMPLE_DOCS = 400
 SAMPLE_CHARS = 20_000
 
+#: Parts in which each language's documents are picked first.
+SAMPLE_PARTS = 64
+
 #: Bytes of text that are scored at once: each character takes some hundred bytes meanwhile.
 SCORED_BYTES = 1 << 20
 
@@ -213,22 +217,24 @@ def _posterior(entropy: np.ndarray, sharpness: float) -> np.ndarray:
 
 
 def labelled_sample(docs: DataFrame, most: int = SAMPLE_DOCS) -> list[tuple[str, str]]:
-    """Up to ``most`` labelled texts of each language, the same for the same documents."""
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    labelled = docs.where("lang is not null and doc_id is not null")
-    chosen = labelled.select("doc_id", "lang").withColumn("k", F.row_number().over(order)).where(F.col("k") <= most)
-    texts = (labelled.select("doc_id", "lang", "text").join(F.broadcast(chosen.select("doc_id").distinct()), "doc_id", "left_semi")
-             .where(F.length("text").between(1, SAMPLE_CHARS)))
+    """Up to ``most`` labelled texts of each language, none of them empty or too long; the same for the same documents."""
+    labelled = docs.where(F.col("lang").isNotNull() & F.col("doc_id").isNotNull() & F.length("text").between(1, SAMPLE_CHARS))
+    chosen = labelled.select("doc_id", "lang", F.pmod(F.xxhash64(F.lit("part"), "doc_id"), F.lit(SAMPLE_PARTS)).alias("part"))
+    for by in (("lang", "part"), ("lang",)):  # so that one frequent language is no single task's work
+        order = Window.partitionBy(*by).orderBy(F.xxhash64("doc_id"), "doc_id")
+        chosen = chosen.withColumn("k", F.row_number().over(order)).where(F.col("k") <= most).drop("k")
+    texts = labelled.select("doc_id", "lang", "text").join(F.broadcast(chosen.select("doc_id").distinct()), "doc_id", "left_semi")
     return [(r.lang, r.text) for r in sorted(texts.collect(), key=lambda r: (r.doc_id, r.lang, r.text))]
 
 
 def identify(docs: DataFrame, models: LanguageModels) -> DataFrame:
-    """``docs`` with ``lang_pred``, ``score`` and ``rejected``; all other columns stay.
+    """``docs`` with ``lang_pred``, ``score`` and ``rejected``, which replace columns of these names; all others stay.
 
     ``score`` is the calibrated probability of the language among those learned. A text that is
     null or has no letter is ``und`` with score 0 and rejected, and so is every text if no
     language was learned. Repeated rows get equal results; an empty table gives no rows.
     """
+    docs = docs.drop("lang_pred", "score", "rejected")
     names = docs.columns
 
     def each(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -246,7 +252,7 @@ def identify(docs: DataFrame, models: LanguageModels) -> DataFrame:
         return pa.RecordBatch.from_arrays([*batch.columns, pa.array(languages, pa.string()), pa.array(score), pa.array(rejected)],
                                           names=[*names, "lang_pred", "score", "rejected"])
 
-    schema = docs.schema.add("lang_pred", "string").add("score", "double").add("rejected", "boolean")
+    schema = T.StructType(docs.schema.fields[:]).add("lang_pred", "string").add("score", "double").add("rejected", "boolean")
     return map_texts(docs.select(*names), each, schema, most=SCORED_BYTES)
 
 

@@ -40,6 +40,9 @@ DEVIATIONS = 8
 #: Rows that hold an n-gram up to which all their pairs are counted.
 FEW_ROWS = 64
 
+#: Bytes of text that are cut into n-grams at once: each takes some forty bytes meanwhile.
+HASHED_BYTES = 1 << 20
+
 #: The most rows and n-grams, on average, in one block of a family, and the columns that are multiplied at once.
 BLOCK_ROWS = 512
 BLOCK_GRAMS = 1 << 18
@@ -120,7 +123,7 @@ def ngram_rows(docs: DataFrame, leads: int | None, words: int = WORDS) -> DataFr
         return pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(row), pa.array(sizes), _lists(values, ends)],
                                           names=["doc_id", "row", "n", "grams"])
 
-    return map_texts(docs.select(F.col("doc_id").cast("long"), "text"), each, "doc_id long, row long, n long, grams array<long>")
+    return map_texts(docs.select(F.col("doc_id").cast("long"), "text"), each, "doc_id long, row long, n long, grams array<long>", most=HASHED_BYTES)
 
 
 def _sizes_allow(a: Column, b: Column, percent: int) -> Column:

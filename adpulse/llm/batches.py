@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -24,6 +25,13 @@ def slices(batch: pa.RecordBatch, column: str, most: int = BATCH_BYTES) -> Itera
         at = stop
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system: a worker lives on after its task and serves other operators."""
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # not every C library has it
+    if trim:
+        trim(0)
+
+
 def map_text_stream(df: DataFrame, run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
                     schema: str, column: str = "text", most: int = BATCH_BYTES) -> DataFrame:
     """``df`` mapped by ``run``, which gets each task's record batches, of bounded text size, in order.
@@ -35,7 +43,8 @@ def map_text_stream(df: DataFrame, run: Callable[[Iterator[pa.RecordBatch]], Ite
         for out in run(part for batch in batches for part in slices(batch, column, most)):
             yield out
             del out
-            pa.default_memory_pool().release_unused()  # a worker lives on and serves other operators
+            pa.default_memory_pool().release_unused()
+        release_memory()
 
     return df.mapInArrow(mapped, schema)
 

@@ -1,7 +1,7 @@
 """Token ids in binary files with constant-time access by document key.
 
 Documents are written in ascending key order, in files of bounded size. A file holds its
-raw ids, two bytes each, and an index: a minimal perfect hash takes a document's key to a
+raw ids, in two bytes each if they fit, and an index: a minimal perfect hash takes a document's key to a
 slot with a fingerprint of the key and the document's place. A manifest table with one row
 per file says which keys and how many ids it holds.
 
@@ -35,12 +35,23 @@ END_ID = 0
 #: Ids in a file before a new one begins, unless one document has more.
 FILE_IDS = 1 << 21
 
+#: Ids that are handed on at once when a file is read, unless one document has more.
+READ_IDS = 1 << 19
+
+#: Files are read by at most so many tasks for each core.
+READ_TASKS = 4
+
 MANIFEST = "task int, part int, file string, first_id long, last_id long, n_docs long, n_ids long"
 
 
+def first_of_each(keys: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """The first document of each key. Equal keys stand together."""
+    return np.flatnonzero(known & np.concatenate([[True], (keys[1:] != keys[:-1]) | ~known[:-1]]))
+
+
 def file_bytes(keys: np.ndarray, known: np.ndarray, ids: np.ndarray, ends: np.ndarray) -> list[bytes]:
-    """The parts of one file. ``known`` tells which documents have a key; equal keys stand together."""
-    first = np.flatnonzero(known & np.concatenate([[True], (keys[1:] != keys[:-1]) | ~known[:-1]]))
+    """The parts of one file. ``known`` tells which documents have a key."""
+    first = first_of_each(keys, known)
     levels = perfect_hash.build(keys[first])
     slot = perfect_hash.slots(levels, keys[first])
     place, fingerprint = np.zeros(len(first), "<u4"), np.zeros(len(first), "<u2")
@@ -50,7 +61,7 @@ def file_bytes(keys: np.ndarray, known: np.ndarray, ids: np.ndarray, ends: np.nd
                 "place": place, "fingerprint": fingerprint,
                 "level_sizes": np.array([len(x) for x in levels], "<u8"),
                 "levels": np.packbits(np.concatenate([*levels, np.zeros(0, bool)])),
-                "ids": ids.astype("<u2")}
+                "ids": ids.astype("<u2" if ids.max(initial=0) < 1 << 16 else "<u4")}
     header, at = {}, 0
     for name, array in sections.items():
         header[name] = [array.dtype.str, len(array), at]
@@ -82,6 +93,13 @@ class IdFile:
         bits = np.unpackbits(self.section("levels"), count=int(sizes.sum())).astype(bool)
         return np.split(bits, np.cumsum(sizes)[:-1]) if len(sizes) else []
 
+    def places(self, keys: np.ndarray) -> np.ndarray:
+        """Where the first document of each of ``keys`` stands, by way of the index; all must be in the file."""
+        slot = perfect_hash.slots(self.levels(), keys)
+        if len(keys) and (slot.min() < 0 or (self.section("fingerprint")[slot] != perfect_hash.mix(keys, 0) >> np.uint64(48)).any()):
+            raise ValueError("the index of this file of token ids is damaged")
+        return self.section("place")[slot].astype(np.int64)
+
     def document(self, key: int) -> np.ndarray | None:
         """The ids of the first document with this key, or None: one slot, one place, one read of ids."""
         slot = int(perfect_hash.slots(self.levels(), np.array([key], np.int64))[0])
@@ -145,7 +163,7 @@ def write_ids(docs: DataFrame, folder: str, vocabulary: str, end_id: int = END_I
 
 
 def read_ids(manifest: DataFrame) -> DataFrame:
-    """Every document of the manifest's files: ``doc_id``, the ids of all documents before it
+    """Every document of the manifest's files, found by its key in their indexes: ``doc_id``, the ids of all documents before it
     (``start``) and its own ``ids`` as little-endian unsigned 32-bit integers."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -153,17 +171,22 @@ def read_ids(manifest: DataFrame) -> DataFrame:
                 file = IdFile(path)
                 ends = file.section("ends").astype(np.int64)
                 known = np.unpackbits(file.section("known"), count=len(ends)).astype(bool)
-                edges = np.concatenate([[0], 4 * ends]).astype(np.int32)
+                keys, place = file.section("keys"), np.arange(len(ends))
+                first = first_of_each(keys, known)
+                place[first] = file.places(keys[first])
+                edges = np.concatenate([[0], 4 * ends])
                 ids = file.section("ids").astype("<u4")
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(file.section("keys"), mask=~known), pa.array(base + edges[:-1].astype(np.int64) // 4),
-                    pa.Array.from_buffers(pa.binary(), len(ends), [None, pa.py_buffer(edges), pa.py_buffer(ids)]),
-                ], names=["doc_id", "start", "ids"])
+                stored = pa.Array.from_buffers(pa.large_binary(), len(ends), [None, pa.py_buffer(edges), pa.py_buffer(ids)])
+                for at in np.array_split(place, -(-len(ids) // READ_IDS)):
+                    yield pa.RecordBatch.from_arrays([
+                        pa.array(keys, mask=~known).take(pa.array(at)), pa.array(base + edges[at] // 4), stored.take(pa.array(at)).cast(pa.binary()),
+                    ], names=["doc_id", "start", "ids"])
 
     # One row per file: the running total over them is small however large the files are.
     before = Window.orderBy("task", "part").rowsBetween(Window.unboundedPreceding, -1)
     files = manifest.select("file", F.coalesce(F.sum("n_ids").over(before), F.lit(0)).alias("base"))
-    return files.repartition(max(1, manifest.count()), "file").mapInArrow(run, "doc_id long, start long, ids binary")
+    tasks = min(manifest.count(), READ_TASKS * manifest.sparkSession.sparkContext.defaultParallelism)
+    return files.repartition(max(1, tasks), "file").mapInArrow(run, "doc_id long, start long, ids binary")
 
 
 def find_document(manifest: DataFrame, doc_id: int) -> np.ndarray | None:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from ..sources.tables import read_table
 from .batches import map_text_stream
 from .pieces import close_texts
-from .tokens import text_coder, vocabulary_text
+from .tokens import KNOWN_WORDS, text_coder, vocabulary_text
 
 WINDOW = 2048
 END_ID = 1
@@ -100,7 +100,8 @@ def _cut(ends: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndar
     return doc, start, np.minimum(window, lengths[doc] - start)
 
 
-def pack_documents(docs: DataFrame, vocabulary: str, window: int = WINDOW, end_id: int = END_ID) -> DataFrame:
+def pack_documents(docs: DataFrame, vocabulary: str, window: int = WINDOW, end_id: int = END_ID,
+                   known_words: int = KNOWN_WORDS) -> DataFrame:
     """One row per piece of a document, with its ids and its place in a sequence.
 
     ``docs`` has ``doc_id`` and ``text``; other columns are ignored. Each document is its
@@ -109,10 +110,11 @@ def pack_documents(docs: DataFrame, vocabulary: str, window: int = WINDOW, end_i
 
     ``ids`` holds little-endian unsigned 32-bit ids, ``start`` counts the document's ids
     before them. ``sequence_tokens`` is the length the sequence is padded to: the window,
-    or its own length where that is a power of two.
+    or its own length where that is a power of two. ``known_words`` bounds what a Python worker
+    remembers, also for as long as it then serves other stages.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        code, context = text_coder(vocabulary), TaskContext.get()
+        code, context = text_coder(vocabulary, known_words), TaskContext.get()
         first = (context.partitionId() if context else 0) << _TASK_BITS
         held: list[tuple[pa.Array, np.ndarray, np.ndarray]] = []
         size = 0

@@ -8,6 +8,7 @@ takes a fraction of the time of encoding the texts themselves, with the same ids
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -107,7 +108,7 @@ class PieceCodes:
         if total > len(self.ids):
             self.ids = np.resize(self.ids, 2 * total)
         self.ends[n:n + m] = used + np.cumsum(lengths)
-        self.ids[used:total] = np.fromiter((i for x in coded for i in x), np.int32, total - used)
+        self.ids[used:total] = np.fromiter(chain.from_iterable(coded), np.int32, total - used)
         self.known.update(zip(fresh, range(n, n + m), strict=True))
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -117,9 +118,12 @@ class PieceCodes:
             return np.zeros(0, np.int32), np.zeros(len(texts), np.int64)
         if len(self.known) > self.most or (len(self.known) and self.ends[len(self.known) - 1] > 8 * self.most):
             self._forget()
-        if fresh := [p for p in pieces if p not in self.known]:
-            self._learn(fresh)
-        code = np.fromiter(map(self.known.__getitem__, pieces), np.int64, len(pieces))[index]
+        code = np.fromiter(map(self.known.get, pieces, repeat(-1)), np.int64, len(pieces))
+        fresh = np.flatnonzero(code < 0)
+        if len(fresh):
+            code[fresh] = len(self.known) + np.arange(len(fresh))
+            self._learn([pieces[k] for k in fresh.tolist()])
+        code = code[index]
         first = np.where(code > 0, self.ends[code - 1], 0)
         length = self.ends[code] - first
         ends = np.cumsum(length)

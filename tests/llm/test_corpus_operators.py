@@ -10,6 +10,7 @@ import re
 
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 from adpulse.llm import (id_files, language_id, merge_pieces, ngram_join, packing, perfect_hash, personal_data,
                          quality_rules, repeated_lines, url_filter, vector_search)
@@ -93,16 +94,16 @@ def test_samples_lose_no_link(spark):
 
 def test_repeated_windows_of_lines_go(docs, empty):
     rows = sorted({(r.doc_id, r.text) for r in docs.collect() if r.doc_id is not None and r.text is not None})
-    seen, want = set(), {}
+    seen, want = {}, {}
     for i, text in rows:
         lines = text.split("\n")
         visible = [k for k, x in enumerate(lines) if re.search(r"\S", x, re.ASCII)]
         gone = set()
         for a in range(max(len(visible) - 2, min(len(visible), 1))):
             window = tuple(lines[k] for k in visible[a:a + 3])
-            if window in seen:
+            place = seen.setdefault(window, (i, text, a))
+            if place[:2] != (i, text) or a >= place[2] + 3:
                 gone |= set(range(visible[a], visible[a:a + 3][-1] + 1))
-            seen.add(window)
         want[i] = text if not gone else "\n".join(x for k, x in enumerate(lines) if k not in gone) if set(visible) - gone else ""
     out = repeated_lines.drop_repeated_lines(docs)
     assert out.columns == docs.columns and out.count() == docs.count()
@@ -116,12 +117,15 @@ def test_copies_of_texts_with_few_lines_go(spark):
     assert [r.text for r in out.orderBy("doc_id").collect()] == [*texts[:2], "", "", *texts[4:]]
 
 
-def test_packing_keeps_every_id(docs, empty):
-    from tokenizers import Tokenizer
+def test_a_repeated_line_keeps_its_first_window(spark):
+    texts = {"\n".join("a" * 5): "a\na\na\na\na", "\n".join("b" * 6): "b\nb\nb"}
+    out = repeated_lines.drop_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert [r.text for r in out.orderBy("doc_id").collect()] == list(texts.values())
+
 
+def test_packing_keeps_every_id(docs, empty):
     vocabulary = vocabulary_text()
     tokenizer = Tokenizer.from_str(vocabulary)
-    tokenizer.encode_special_tokens = True
     pieces = packing.pack_documents(docs.where("doc_id is not null").dropDuplicates(["doc_id"]), vocabulary, window=64).collect()
     built, sequences = {}, {}
     for p in sorted(pieces, key=lambda p: (p.doc_id, p.start)):
@@ -144,9 +148,22 @@ def test_ids_come_back_from_files(spark, docs, empty):
     assert [r.start for r in rows] == [0, *np.cumsum([len(r.ids) // 4 for r in rows])[:-1]]
     assert all(id_files.find_document(manifest, r.doc_id).astype("<u4").tobytes() == r.ids for r in rows[1:12])
     assert id_files.find_document(manifest, 10**9) is None
+    tokenizer = Tokenizer.from_str(vocabulary_text())
+    known = {r.doc_id: r.text for r in docs.where("doc_id is not null").collect()}
+    assert all(np.frombuffer(r.ids, "<u4").tolist() == [*tokenizer.encode(known[r.doc_id] or "", add_special_tokens=False).ids, 0] for r in rows[1:])
     assert id_files.read_ids(id_files.write_ids(empty, run_folder(spark, "ids"), vocabulary_text())).count() == 0
 
 
+def test_a_damaged_index_is_noticed(tmp_path):
+    path = tmp_path / "one.bin"
+    path.write_bytes(b"".join(id_files.file_bytes(np.arange(50), np.ones(50, bool), np.arange(50), np.arange(1, 51))))
+    file = id_files.IdFile(str(path))
+    assert file.places(np.arange(50)).tolist() == list(range(50))
+    file.section = lambda name, *args: np.roll(id_files.IdFile.section(file, name, *args), name == "fingerprint")
+    with pytest.raises(ValueError):
+        file.places(np.arange(50))
+
+
 def test_perfect_hash_is_minimal():
     keys = np.arange(-2000, 3000, dtype=np.int64) * 7
     assert sorted(perfect_hash.slots(perfect_hash.build(keys), keys)) == list(range(5000))
@@ -196,6 +213,32 @@ def test_languages_of_held_out_texts(spark, empty):
     assert language_id.identify(empty, language_id.train_models([])).count() == 0
 
 
+def test_identifying_twice_replaces_the_columns(spark):
+    rows = spark.createDataFrame([(1, "abc abc", "clash", 1)], "doc_id long, text string, score string, lang long")
+    models = language_id.train_models([("aa", "abc abd")] * 9)
+    once = language_id.identify(rows, models)
+    assert rows.columns == ["doc_id", "text", "score", "lang"] and once.columns == ["doc_id", "text", "lang", "lang_pred", "score", "rejected"]
+    assert language_id.identify(once, models).collect() == once.collect()
+
+
+def test_long_labelled_texts_are_passed_over(spark):
+    rows = [(i, "a" * (30_000 if i % 10 else 5), "aa") for i in range(5000)]
+    sample = language_id.labelled_sample(spark.createDataFrame(rows, "doc_id long, text string, lang string"), 400)
+    assert len(sample) == 400 and all(text == "aaaaa" for _, text in sample)
+
+
+def test_outliers_by_language_and_source(spark):
+    """Texts full of symbols are rejected, in a source too small for estimates of its own too."""
+    rng = random.Random(8)
+    rows = []
+    for i in range(330):
+        text = sentence(rng, 80)
+        rows.append((i, text if i % 40 else text.replace("a", "#$%"), "en", "small" if i >= 320 else "large"))
+    found = {r.doc_id: r for r in quality_rules.judge_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect()}
+    assert all(found[i].n_symbols == sum(c in "#*$%&|<>" for c in text) for i, text, _, _ in rows)
+    assert {i for i, r in found.items() if not r.kept} == {i for i in range(330) if i % 40 == 0}
+
+
 def test_text_statistics(docs, empty):
     rows = {(r.doc_id, r.text) for r in docs.collect()}
     found = {r.doc_id: r for r in quality_rules.judge_quality(docs).collect()}

@@ -44,7 +44,7 @@ def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents' token ids, packed into training sequences."""
-    return pack_documents(docs, vocabulary_text())
+    return pack_documents(docs, vocabulary_text(), known_words=50_000)
 
 
 STAGES = [

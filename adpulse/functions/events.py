@@ -54,9 +54,11 @@ def json_objects(text: Column, schema: T.StructType) -> Column:
     """The text's one JSON object, decoded in a single parse; NULL for anything else.
 
     The text is read as part of an array, so text after the object, a second object or an
-    unclosed one changes the array's length. Invalid UTF-8 is not JSON.
+    unclosed one changes the array's length. A text with a ``]`` could close the array itself, so
+    it is also counted behind another object. Invalid UTF-8 is not JSON.
     """
-    parts = F.from_json(F.concat(F.lit("["), F.when(F.is_valid_utf8(text), text), F.lit(",{}]")),
+    alone = ~text.contains("]") | (F.json_array_length(F.concat(F.lit("[{},"), text, F.lit("]"))) == 2)
+    parts = F.from_json(F.concat(F.lit("["), F.when(F.is_valid_utf8(text) & alone, text), F.lit(",{}]")),
                         T.ArrayType(schema), {"allowSingleQuotes": "false"})
     return F.get(F.get(F.filter(F.array(parts), lambda p: F.size(p) == 2), F.lit(0)), F.lit(0))
 

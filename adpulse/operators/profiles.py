@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adpulse.functions.events import message_text
+from adpulse.functions.events import ctr, message_text
 from adpulse.operators.decode import all_fields_null
 from adpulse.operators.ordering import first_rows
 
@@ -74,6 +74,24 @@ def catalog_check(events: DataFrame, catalog: DataFrame) -> DataFrame:
             .select("topic", "partition", "offset", "campaign_id", "ad_id", "status"))
 
 
+def ad_performance(events: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Views, clicks, purchases, users and CTR of every ad in the catalogue, shown or not.
+
+    An event counts for the ad it names, whatever campaign it names. Users are distinct ids over
+    all of an ad's events. Events are added up per ad and user first, so the events and users of a
+    busy ad are spread over all tasks.
+    """
+    def counted(kind: str):
+        return F.count_if(F.col("event_type") == F.lit(kind)).alias(f"{kind}s")
+
+    kinds = ("view", "click", "purchase")
+    by_user = events.where(F.col("ad_id").isNotNull()).groupBy("ad_id", "user_id").agg(*map(counted, kinds))
+    by_ad = by_user.groupBy("ad_id").agg(*(F.sum(f"{k}s").alias(f"{k}s") for k in kinds), F.count("user_id").alias("users"))
+    numbers = [F.coalesce(c, F.lit(0).cast("long")).alias(c) for c in ("views", "clicks", "purchases", "users")]
+    return (catalog.select("campaign_id", "ad_id").dropDuplicates(["ad_id"]).join(by_ad, "ad_id", "left")
+            .select("campaign_id", "ad_id", *numbers).withColumn("ctr", ctr()))
+
+
 def preview(messages: DataFrame, n: int = 5) -> DataFrame:
     """First ``n`` messages of each topic by (timestamp, partition, offset), numbered from 0."""
     return (first_rows(messages, n, number="msg_no")

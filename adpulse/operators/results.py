@@ -99,18 +99,18 @@ def normalize_results(decoded: DataFrame, keep) -> DataFrame:
 def latency_samples(normalized: DataFrame, keep) -> DataFrame:
     """One latency sample per record holding both clocks; 0 counts as missing.
 
-    ``latency_ms`` = generation minus earliest insertion; negative values are kept.
+    ``latency_ms`` = generation minus earliest insertion; negative values are kept, and
+    clocks too far apart for a 64-bit difference give no sample.
     """
     gen = F.when(F.col("generation_ms") != 0, F.col("generation_ms"))
     ins = F.when(F.col("insertion_ms") != 0, F.col("insertion_ms"))
-    return (normalized.where(gen.isNotNull() & ins.isNotNull())
-            .select(*keep, (gen - ins).alias("latency_ms")))
+    return normalized.select(*keep, F.try_subtract(gen, ins).alias("latency_ms")).where(F.col("latency_ms").isNotNull())
 
 
 def snake_samples(decoded: DataFrame, keep) -> DataFrame:
     """Samples of snake records only: both snake clocks present (zero allowed)."""
     gen, ins = F.col("result_generation_time_ms"), F.col("min_insertion_time_ms")
-    return decoded.where(gen.isNotNull() & ins.isNotNull()).select(*keep, (gen - ins).alias("latency_ms"))
+    return decoded.select(*keep, F.try_subtract(gen, ins).alias("latency_ms")).where(F.col("latency_ms").isNotNull())
 
 
 def dedup_results(normalized: DataFrame) -> DataFrame:

@@ -52,9 +52,9 @@ def latency_trace(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
     decoded = result_records(spark, tables_dir, MESSAGE_KEY, noise_filter=False)
     gen, ins = F.col("result_generation_time_ms"), F.col("min_insertion_time_ms")
-    return (decoded.where(gen.isNotNull() & ins.isNotNull())
-            .select(*MESSAGE_KEY, "window_end_time", (gen - ins).alias("latency_ms"),
-                    F.round("ctr", 4).alias("ctr")))
+    return (decoded.select(*MESSAGE_KEY, "window_end_time", F.try_subtract(gen, ins).alias("latency_ms"),
+                           F.round("ctr", 4).alias("ctr"))
+            .where(F.col("latency_ms").isNotNull()))
 
 
 def latency_moments(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -143,10 +143,28 @@ def latency_analyzer_trace(spark: SparkSession, tables_dir: str, first: int = 10
     use_utc(spark)
     decoded = result_records(spark, tables_dir, MESSAGE_ROW, noise_filter=False)
     gen, ins = F.col("result_generation_time_ms"), F.col("min_insertion_time_ms")
-    snake = decoded.where(gen.isNotNull() & ins.isNotNull())
+    snake = decoded.withColumn("latency_ms", F.try_subtract(gen, ins)).where(F.col("latency_ms").isNotNull())
     return (first_rows(snake, first, number="sample_no")
             .select("topic", "sample_no", "partition", "offset", "window_end_time",
-                    (gen - ins).alias("latency_ms"), F.round("ctr", 4).alias("ctr")))
+                    "latency_ms", F.round("ctr", 4).alias("ctr")))
+
+
+def latency_budget(spark: SparkSession, tables_dir: str, delay_ms: int = 5000, expected_ms: tuple[int, int] = (15_000, 20_000)) -> DataFrame:
+    """Where each result topic's latency goes, and how much of it is as expected.
+
+    From the earliest insertion to the window's end the window is open; then the watermark
+    delay passes; the rest is processing. ``below``, ``expected`` and ``above`` count samples
+    by the expected range, which includes both ends.
+    """
+    use_utc(spark)
+    norm = normalized_results(spark, tables_dir, MESSAGE_ROW).where(F.col("window_end").isNotNull())
+    timed = res.latency_samples(norm, ("topic", "insertion_ms", F.unix_millis("window_end").alias("end_ms")))
+    low, high = expected_ms
+    latency, opened = F.col("latency_ms"), F.col("end_ms").cast("double") - F.col("insertion_ms")
+    return timed.groupBy("topic").agg(
+        F.count("*").alias("sample_count"), F.avg(latency).alias("mean_latency"), F.avg(opened).alias("mean_window"),
+        F.avg(latency - opened - delay_ms).alias("mean_processing"), F.count_if(latency < low).alias("below"),
+        F.count_if(latency.between(low, high)).alias("expected"), F.count_if(latency > high).alias("above"))
 
 
 def capture_records(spark: SparkSession, tables_dir: str, noise_filter: bool = True,

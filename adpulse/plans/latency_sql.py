@@ -158,3 +158,12 @@ SELECT topic, CAST(rn - 1 AS INTEGER) AS sample_no, "partition", "offset", windo
 FROM (SELECT *, row_number() OVER (PARTITION BY topic ORDER BY "timestamp", "partition", "offset") AS rn FROM snake)
 WHERE rn <= 100
 """
+
+LATENCY_BUDGET_SQL = RESULT_RECORDS_SQL + """
+SELECT topic, CAST(count(*) AS BIGINT) AS sample_count, avg(latency_ms) AS mean_latency,
+       avg(epoch_ms(window_end) - insertion_ms) AS mean_window,
+       avg(generation_ms - epoch_ms(window_end) - 5000) AS mean_processing,
+       count_if(latency_ms < 15000)::BIGINT AS below, count_if(latency_ms BETWEEN 15000 AND 20000)::BIGINT AS expected,
+       count_if(latency_ms > 20000)::BIGINT AS above
+FROM samples WHERE window_end IS NOT NULL GROUP BY topic
+"""

@@ -84,41 +84,3 @@ def steady_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 def alternating_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """An alternating-rate load of ad events for each alternating scenario, published as JSON."""
     return _load(spark, tables_dir, "alternating")
-
-
-def drain_rates(spark: SparkSession, tables_dir: str, slice_by: str = "60 seconds") -> DataFrame:
-    """How fast the CTR stream drains each scenario's load.
-
-    Each load is generated, landed as a file topic (one micro-batch per ``slice_by``
-    of producer time) and drained by the CTR stream with an ``availableNow``
-    trigger. One row per scenario: events, micro-batches, seconds, events per
-    second and windows emitted. Timings depend on the cluster; the counts do not.
-    """
-    import time
-
-    from adpulse.sources.topics import read_stream, write_file_topic
-    from adpulse.streaming import ctr as stream_jobs
-
-    use_utc(spark)
-    scenarios = read_table(spark, tables_dir, "load_scenarios")
-    measured = []
-    # One row per scenario: load parameters, not data.
-    for s in scenarios.orderBy("scenario_id").collect():
-        one = scenarios.where(F.col("scenario_id") == F.lit(s.scenario_id))
-        events = scenario_events(spark, one, s.kind)
-        if events is None:
-            continue
-        run = run_folder(spark, f"drain-{s.scenario_id}")
-        events.write.parquet(f"{run}/events")
-        stored = spark.read.parquet(f"{run}/events")
-        batches = write_file_topic(event_messages(stored), f"{run}/topic", slice_by)
-        start = time.perf_counter()
-        stream_jobs.run(stream_jobs.start_ctr_table(read_stream(spark, f"{run}/topic", 1), f"{run}/sink",
-                                                    f"{run}/checkpoint"))
-        seconds = time.perf_counter() - start
-        count = stored.count()
-        measured.append((s.scenario_id, s.name, s.kind, count, batches, round(seconds, 3),
-                         round(count / seconds, 1), spark.read.parquet(f"{run}/sink").count()))
-    return spark.createDataFrame(measured, "scenario_id bigint, name string, kind string, events bigint, "
-                                           "micro_batches int, seconds double, events_per_sec double, "
-                                           "windows_emitted bigint")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from adpulse.plans.latency import full_reports
 from adpulse.session import checkpoint_root, run_folder, use_utc
-from adpulse.sources.reports import read_reports, summarize_reports, write_reports
+from adpulse.sources.reports import compare_engines, read_reports, summarize_reports, write_reports
 from adpulse.sources.tables import read_table
 
 
@@ -40,3 +40,9 @@ def report_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """File name, sample count, mean and p99 of each saved report; unreadable ones flagged."""
     use_utc(spark)
     return summarize_reports(read_table(spark, tables_dir, "saved_reports"))
+
+
+def engine_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The two engines' latency load by load, from the saved benchmark reports."""
+    use_utc(spark)
+    return compare_engines(read_table(spark, tables_dir, "saved_reports"))

@@ -66,3 +66,18 @@ SELECT topic, CAST(count(*) AS BIGINT) AS sample_count,
        CAST(45 AS BIGINT) AS collection_duration_s
 FROM samples GROUP BY topic
 """
+
+ENGINE_COMPARISON_SQL = "WITH reports AS (" + REPORT_SUMMARY_SQL + """), named AS (
+  SELECT *, regexp_extract(file_name, '^(?:.*/)?([^/]+)_(spark|flink)(?:_[0-9]+)?\\.json$', ['load', 'engine'], 's') AS part
+  FROM reports WHERE readable AND samples > 0
+), own AS (
+  SELECT part.load AS load, samples, mean, p99, part.engine = 'spark' AS spark FROM named WHERE part.engine <> ''
+), sides AS (
+  SELECT load, count_if(spark)::BIGINT AS spark_reports, coalesce(sum(samples) FILTER (spark), 0)::BIGINT AS spark_samples,
+         sum(mean * samples) FILTER (spark) / sum(samples) FILTER (spark) AS spark_mean, max(p99) FILTER (spark) AS spark_worst_p99,
+         count_if(NOT spark)::BIGINT AS flink_reports, coalesce(sum(samples) FILTER (NOT spark), 0)::BIGINT AS flink_samples,
+         sum(mean * samples) FILTER (NOT spark) / sum(samples) FILTER (NOT spark) AS flink_mean, max(p99) FILTER (NOT spark) AS flink_worst_p99
+  FROM own GROUP BY load
+)
+SELECT *, CASE WHEN spark_mean <> 0 THEN flink_mean / spark_mean END AS mean_ratio FROM sides
+"""

@@ -72,3 +72,9 @@ def engine_result_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
     return res.compare_engines(normalized_results(spark, tables_dir, MESSAGE_ROW, noise_filter=False),
                                SPARK_RESULTS, FLINK_RESULTS)
+
+
+def ad_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How every ad of the catalogue performs, ads without events included."""
+    use_utc(spark)
+    return profiles.ad_performance(decoded_events(spark, tables_dir), read_table(spark, tables_dir, "ad_catalog"))

@@ -117,3 +117,10 @@ SELECT value, topic, "partition", "offset", make_timestamp(epoch_us("timestamp")
 TOPIC_CAPTURE_SQL = """
 SELECT topic, decode(value) AS value FROM result_messages WHERE value IS NOT NULL
 """
+
+AD_PERFORMANCE_SQL = DECODED_EVENTS_SQL + """
+SELECT c.campaign_id, c.ad_id, count(*) FILTER (event_type = 'view') AS views, count(*) FILTER (event_type = 'click') AS clicks,
+       count(*) FILTER (event_type = 'purchase') AS purchases, count(DISTINCT user_id) AS users,
+       CASE WHEN count(*) FILTER (event_type = 'view') > 0 THEN count(*) FILTER (event_type = 'click') / count(*) FILTER (event_type = 'view') END AS ctr
+FROM ad_catalog c LEFT JOIN ev USING (ad_id) GROUP BY c.campaign_id, c.ad_id
+"""

@@ -84,6 +84,30 @@ def summarize_reports(files: DataFrame, name: str = "file_name", body: str = "bo
                          readable.alias("readable"))
 
 
+_REPORT_NAME = r"(?s)^(?:.*/)?([^/]+)_(spark|flink)(?:_[0-9]+)?\.json\z"
+
+
+def compare_engines(files: DataFrame) -> DataFrame:
+    """Latency of both engines under each load, combined from their saved reports.
+
+    A file is named after its load and engine, with an optional number. Only readable reports
+    with a positive sample count are used. Means weigh by sample count, so they are the means
+    over all samples. An engine without reports has counts of 0 and no latency.
+    """
+    load, engine = (F.regexp_extract("file_name", _REPORT_NAME, k) for k in (1, 2))
+    usable = summarize_reports(files).where(F.col("readable") & (F.col("samples") > 0)).withColumns({"load": load, "engine": engine})
+
+    def side(name: str) -> list:
+        own = F.col("engine") == name
+        samples = F.coalesce(F.sum(F.when(own, F.col("samples"))), F.lit(0))
+        return [F.count_if(own).alias(f"{name}_reports"), samples.alias(f"{name}_samples"),
+                (F.sum(F.when(own, F.col("mean") * F.col("samples"))) / F.sum(F.when(own, F.col("samples")))).alias(f"{name}_mean"),
+                F.max(F.when(own, F.col("p99"))).alias(f"{name}_worst_p99")]
+
+    return (usable.where(F.col("engine") != "").groupBy("load").agg(*side("spark"), *side("flink"))
+            .withColumn("mean_ratio", F.try_divide("flink_mean", "spark_mean")))
+
+
 def read_report_files(spark: SparkSession, path: str) -> DataFrame:
     """Saved report files as (file_name, body) rows, one per file."""
     return (spark.read.text(path, wholetext=True)

@@ -10,7 +10,8 @@ either ``snake`` (first engine's format) or ``camel`` (second engine's format).
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,6 +53,23 @@ def ctr_stream(messages: DataFrame, size: str = ctr_ops.WINDOW_SIZE, delay: str
     return ctr_ops.windowed_ctr(timed, size, on_zero_views, time_col="window_time")
 
 
+#: Setting for queries with several watermarks: the one that is farthest ahead counts.
+FARTHEST_WATERMARK = {"spark.sql.streaming.multipleWatermarkPolicy": "max"}
+
+
+def partitioned_ctr_stream(partitions: Sequence[DataFrame], size: str = ctr_ops.WINDOW_SIZE,
+                           delay: str = ctr_ops.WATERMARK_DELAY) -> DataFrame:
+    """CTR per campaign and window over streams of a topic's single partitions.
+
+    Each has a watermark of its own. By default Spark waits for the one farthest behind, and a
+    partition that falls silent stops all results. Started with ``FARTHEST_WATERMARK``, windows
+    close by the partition that is farthest ahead.
+    """
+    timed = [decode.parse_events(p).withColumn("window_time", window_time("event_time_ns")).withWatermark("window_time", delay)
+             for p in partitions]
+    return ctr_ops.windowed_ctr(reduce(DataFrame.unionByName, timed), size, time_col="window_time")
+
+
 def result_messages(results: DataFrame, style: str = "snake") -> DataFrame:
     """Stamp results with the emission clock and encode them as JSON ``value`` messages.
 
@@ -102,9 +120,13 @@ def start_ctr_table(messages: DataFrame, sink: str, checkpoint: str, size: str =
                     delay: str = ctr_ops.WATERMARK_DELAY, trigger: dict | None = None,
                     on_zero_views: str = "null") -> StreamingQuery:
     """Start the CTR stream into a Parquet table of typed rows (append mode)."""
-    results = ctr_stream(messages, size, delay, False, on_zero_views).select(
-        "campaign_id", "window_end", "views", "clicks", "ctr", "min_insertion_time_ms")
-    return start_stream(_writer(results, sink, checkpoint, trigger, fmt="parquet"), messages.sparkSession)
+    return start_table(ctr_stream(messages, size, delay, False, on_zero_views), sink, checkpoint, trigger)
+
+
+def start_table(results: DataFrame, sink: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Start streamed CTR results into a Parquet table (append mode)."""
+    rows = results.select("campaign_id", "window_end", "views", "clicks", "ctr", "min_insertion_time_ms")
+    return start_stream(_writer(rows, sink, checkpoint, trigger, fmt="parquet"), results.sparkSession)
 
 
 def run(query: StreamingQuery) -> StreamingQuery:

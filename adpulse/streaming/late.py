@@ -1,70 +1,51 @@
-"""Which events did the watermarked CTR stream drop as late?
+"""Which events did the watermarked CTR stream drop as too late?
 
-Spark drops late rows inside the stateful aggregation and only reports a count of
-partially aggregated rows. This audit stream reads the same topic with the same
-micro-batch boundaries and applies Spark's rule for dropping input: in batch
-``b`` a row is late when its window ends at or before the watermark derived
-from batches up to ``b - 2`` (largest event time seen, minus the delay). Each
-batch records its largest event time and writes its late events, both keyed by
-batch id and overwritten on replay, so the audit is exactly-once too.
+Spark drops late rows inside the stateful aggregation and reports how many, not which. But it also
+reports the watermark of every micro-batch in the query's progress. A file topic read one file per
+micro-batch tells which messages each batch read, so a plain filter finds the dropped events: those
+whose window had ended by their own batch's watermark.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from adpulse.functions.events import interval_ms, window_end_ms, window_time
+from adpulse.functions.events import interval_ms, window_end_ms
 from adpulse.operators import decode
-from adpulse.operators.ctr import WATERMARK_DELAY, WINDOW_SIZE
+from adpulse.operators.ctr import WINDOW_SIZE
+from adpulse.sources.tables import MESSAGE_SCHEMA
+
+#: Settings for a query whose late events are wanted: late rows are judged by the watermark that the
+#: batch reports, not by the one before it, and the progress of all batches is kept.
+AUDITED = {"spark.sql.streaming.statefulOperator.allowMultiple": "false",
+           "spark.sql.streaming.numRecentProgressUpdates": str(2**31 - 1)}
 
 LATE_COLUMNS = ("topic", "partition", "offset", "campaign_id", "event_type", "event_time", "window_end",
                 "batch_id", "watermark")
 
 
-def _audit_batch(batch: DataFrame, batch_id: int, folder: str, size_ms: int, delay_ms: int) -> None:
-    spark = batch.sparkSession
-    timed = batch.withColumn("_wt_ms", F.unix_millis(window_time("event_time_ns")))
-    # One row per micro-batch: the largest event time it carried.
-    (timed.agg(F.lit(batch_id).cast("long").alias("batch_id"), F.max("_wt_ms").alias("max_event_ms"))
-     .write.mode("overwrite").parquet(f"{folder}/maxima/batch={batch_id:010d}"))
-    if batch_id < 2:
-        return
-    seen = (spark.read.parquet(f"{folder}/maxima").where(F.col("batch_id") <= batch_id - 2)
-            .agg(F.max("max_event_ms")).first()[0])
-    if seen is None:
-        return
-    mark = seen - delay_ms
-    end_ms = window_end_ms("event_time_ns", size_ms)
-    late = (timed.where(F.col("event_time_ns").isNotNull() & (end_ms <= F.lit(mark)))
-            .select("topic", "partition", "offset", "campaign_id", "event_type", "event_time",
-                    F.timestamp_millis(end_ms).alias("window_end"),
-                    F.lit(batch_id).cast("long").alias("batch_id"),
-                    F.timestamp_millis(F.lit(mark)).alias("watermark")))
-    (late.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_id").parquet(f"{folder}/late"))
-
-
-def start_late_audit(messages: DataFrame, folder: str, checkpoint: str, size: str = WINDOW_SIZE,
-                     delay: str = WATERMARK_DELAY, trigger: dict | None = None) -> StreamingQuery:
-    """Start the audit stream; late events land in ``folder/late``."""
-    size_ms, delay_ms = interval_ms(size), interval_ms(delay)
-    events = decode.parse_events(messages, ("topic", "partition", "offset"))
-    return (events.writeStream
-            .foreachBatch(lambda df, bid: _audit_batch(df, bid, folder, size_ms, delay_ms))
-            .option("checkpointLocation", checkpoint)
-            .trigger(**(trigger or {"availableNow": True})).start())
-
-
-def read_late(spark: SparkSession, folder: str) -> DataFrame:
-    """Late events; none if no batch had any."""
-    schema = ("topic string, partition int, offset bigint, campaign_id string, event_type string, "
-              "event_time timestamp, window_end timestamp, batch_id bigint, watermark timestamp")
-    try:
-        return spark.read.schema(schema).parquet(f"{folder}/late").select(*LATE_COLUMNS)
-    except AnalysisException as err:
-        if err.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], schema)
+def batch_watermarks(query: StreamingQuery) -> list[tuple[int, int, str]]:
+    """Number, id and watermark of each micro-batch that read messages, in order."""
+    read = [p for p in query.recentProgress if p["numInputRows"] > 0]
+    return [(k, p["batchId"], p["eventTime"]["watermark"]) for k, p in enumerate(read)]
+
+
+def late_events(spark: SparkSession, query: StreamingQuery, topic: str, size: str = WINDOW_SIZE) -> DataFrame:
+    """The events of a file topic that ``query`` dropped.
+
+    The query started with the settings ``AUDITED``, read the topic from its first file on, one
+    file per micro-batch, and has ended.
+    """
+    marks = spark.createDataFrame(batch_watermarks(query), "number int, batch_id bigint, mark string")
+    messages = spark.read.schema(MESSAGE_SCHEMA).parquet(topic).select(
+        "*", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_modification_time").alias("landed"))
+    # One row per file: its place in the order in which the stream reads files.
+    files = (messages.groupBy("file").agg(F.min("landed").alias("landed"))
+             .select("file", (F.row_number().over(Window.orderBy("landed", "file")) - 1).alias("number")))
+    batches = files.join(marks, "number").select("file", "batch_id", F.to_timestamp("mark").alias("watermark"))
+    events = decode.parse_events(messages, ("topic", "partition", "offset", "file")).where(F.col("event_time_ns").isNotNull())
+    end_ms = window_end_ms("event_time_ns", interval_ms(size))
+    return (events.join(F.broadcast(batches), "file").where(end_ms <= F.unix_millis("watermark"))
+            .withColumn("window_end", F.timestamp_millis(end_ms)).select(*LATE_COLUMNS))

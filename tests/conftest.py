@@ -7,7 +7,8 @@ import pytest
 
 from adpulse.session import build_session
 
-TABLES = ("ad_messages", "result_messages", "capture_lines", "saved_reports", "ad_catalog", "load_scenarios")
+TABLES = ("ad_messages", "result_messages", "capture_lines", "saved_reports", "ad_catalog", "load_scenarios",
+          "regional_messages")
 
 
 def data_root() -> str:

@@ -13,6 +13,7 @@ CASES = [
     (plans.latency_moments, sql.LATENCY_MOMENTS_SQL),
     (plans.percentiles_index, sql.PERCENTILES_INDEX_SQL),
     (plans.percentiles_linear, sql.PERCENTILES_LINEAR_SQL),
+    (plans.latency_budget, sql.LATENCY_BUDGET_SQL),
     (plans.latency_by_minute, sql.LATENCY_BY_MINUTE_SQL),
     (plans.latency_report_basic, sql.LATENCY_REPORT_BASIC_SQL),
     (plans.latency_analyzer_report, sql.LATENCY_ANALYZER_REPORT_SQL),

@@ -214,3 +214,20 @@ def test_result_messages_omit_null_fields(spark):
     camel = {json.loads(r.value)["campaignId"]: json.loads(r.value)
              for r in result_messages(rows, "camel").collect()}
     assert camel["A"]["windowEndTime"] == 1_700_000_010_000 and camel["B"]["minInsertionTimeMs"] == 60
+
+
+def test_one_object_and_nothing_else_is_decoded(spark):
+    # Messages made up for this test.
+    good = ['{"ad_id": "a"}', ' {"ad_id": "a"} ', '{"ad_id": "a", "x": [1, {}]}', '{"ad_id": "a", "x": "]"}']
+    bad = ['{"ad_id": "a"},{}] x', '{"ad_id": "a"},{}]', '{"ad_id": "a"},{}', '{"ad_id": "a"}]', '[{"ad_id": "a"}]', '{"ad_id": "a"', "", "[]", "]"]
+    rows = spark.createDataFrame([(bytearray(t.encode()), t in good) for t in good + bad], "value binary, good boolean")
+    found = decode.parse_events(rows, ("good",)).collect()
+    assert len(found) == len(good + bad) and all((r.ad_id == "a") == r.good for r in found)
+
+
+def test_clocks_too_far_apart_give_no_sample(spark):
+    clocks = [(2**63 - 1, -5), (-2**63, 1), (7, 2)]
+    rows = spark.createDataFrame([(g, i, g, i) for g, i in clocks],
+                                 "generation_ms long, insertion_ms long, result_generation_time_ms long, min_insertion_time_ms long")
+    assert [r.latency_ms for r in results.latency_samples(rows, ()).collect()] == [5]
+    assert [r.latency_ms for r in results.snake_samples(rows, ()).collect()] == [5]

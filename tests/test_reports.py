@@ -9,7 +9,7 @@ import pytest
 from adpulse.plans import reports as plans
 from adpulse.plans import latency as latency_plans
 from adpulse.plans.reports_sql import REPORT_SUMMARY_SQL
-from adpulse.sources.reports import read_report_files, summarize_reports
+from adpulse.sources.reports import compare_engines, read_report_files, summarize_reports
 from tests.conftest import assert_same_rows, duck, tables_dir
 
 
@@ -89,3 +89,22 @@ def test_report_jobs_save_and_load(spark):
     for topic in saved:
         assert saved[topic].latency_ms == loaded[topic].latency_ms
         assert saved[topic].sample_count == loaded[topic].sample_count
+
+
+@pytest.mark.parametrize("scale", ["sf0.1", "odd"])
+def test_engine_comparison_matches_reference_sql(spark, scale):
+    from adpulse.plans.reports_sql import ENGINE_COMPARISON_SQL
+
+    assert_same_rows(plans.engine_comparison(spark, tables_dir(scale)), duck(tables_dir(scale)), ENGINE_COMPARISON_SQL)
+
+
+def test_engines_are_compared_over_all_samples(spark):
+    # Reports made up for this test.
+    def body(n, mean, p99):
+        return f'{{"sample_count": {n}, "latency_ms": {{"mean": {mean}, "p99": {p99}}}}}'
+
+    files = [("runs/steady_100_spark.json", body(1, 10.0, 5)), ("steady_100_spark_7.json", body(3, 20.0, 9)), ("steady_100_flink_1.json", body(2, 35, 1)),
+             ("steady_100_flink_2.json", body(0, 1, 1)), ("steady_100_Flink_2.json", body(1, 1, 1)), ("a_flink_spark_1.json", body(2, 1, 1)),
+             ("steady_100_spark_x.json", body(1, 1, 1)), ("b_spark.json", "{"), ("c_spark.json.bak", body(1, 1, 1))]
+    found = {r.load: tuple(r)[1:] for r in compare_engines(spark.createDataFrame(files, "file_name string, body string")).collect()}
+    assert found == {"steady_100": (2, 4, 17.5, 9.0, 1, 2, 35.0, 1.0, 2.0), "a_flink": (1, 2, 1.0, 1.0, 0, 0, None, None, None)}

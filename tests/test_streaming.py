@@ -97,30 +97,92 @@ def test_stream_latency_by_minute(spark):
     assert {k for k, (lo, _) in bounds.items() if lo > 0} <= seen
 
 
-def test_late_audit_accounts_for_every_dropped_event(spark, tmp_path):
-    """Emitted counts plus the audited late events equal all events of every emitted window."""
+def test_dropped_and_emitted_events_are_all_events(spark, monkeypatch):
+    """Emitted counts plus the late events equal all events of every emitted window."""
     from pyspark.sql import functions as F
 
     from adpulse.operators import ctr as ctr_ops
     from adpulse.plans.ctr import decoded_events
-    from adpulse.sources.topics import read_stream
-    from adpulse.streaming import ctr as stream_jobs
-    from adpulse.streaming import late
-
-    folder, run = tables_dir("odd"), str(tmp_path)
-    streams.replay_topic(spark, folder, "ad_messages", f"{run}/topic", slice_by="30 seconds")
-    stream_jobs.run(stream_jobs.start_ctr_table(read_stream(spark, f"{run}/topic", 1), f"{run}/sink", f"{run}/ck"))
-    stream_jobs.run(late.start_late_audit(read_stream(spark, f"{run}/topic", 1), f"{run}/audit", f"{run}/ack"))
-    dropped = late.read_late(spark, f"{run}/audit")
+
+    folder, sinks = tables_dir("odd"), []
+    start = streams.stream_ctr_jobs.start_ctr_table
+    monkeypatch.setattr(streams.stream_ctr_jobs, "start_ctr_table", lambda m, sink, c: sinks.append(sink) or start(m, sink, c))
+    dropped = streams.stream_late_data(spark, folder)
     assert dropped.count() > 0
-    keys = ["campaign_key", "window_end"]
-    keyed = F.coalesce(F.col("campaign_id"), F.lit("<null campaign>")).alias("campaign_key")
-    everything = ctr_ops.window_counts(decoded_events(spark, folder)).select(keyed, "window_end",
-        F.col("views").alias("all_views"), F.col("clicks").alias("all_clicks"))
-    lost = dropped.groupBy(keyed, "window_end").agg(F.count_if(F.col("event_type") == "view").alias("lost_views"),
+    keys = [F.coalesce(F.col("campaign_id"), F.lit("<none>")).alias("campaign"), "window_end"]
+    everything = ctr_ops.window_counts(decoded_events(spark, folder)).select(*keys, "views", "clicks")
+    lost = dropped.groupBy(*keys).agg(F.count_if(F.col("event_type") == "view").alias("lost_views"),
                                       F.count_if(F.col("event_type") == "click").alias("lost_clicks"))
-    emitted = spark.read.parquet(f"{run}/sink").select(keyed, "window_end", "views", "clicks")
-    joined = (emitted.join(everything, keys).join(lost, keys, "left").fillna(0, ["lost_views", "lost_clicks"]))
-    assert joined.count() == emitted.count()
-    assert joined.where((F.col("views") + F.col("lost_views") != F.col("all_views"))
-                        | (F.col("clicks") + F.col("lost_clicks") != F.col("all_clicks"))).count() == 0
+    emitted = spark.read.parquet(sinks[0]).select(*keys, "views", "clicks")
+    both = emitted.join(lost, ["campaign", "window_end"], "left").fillna(0, ["lost_views", "lost_clicks"])
+    summed = both.select("campaign", "window_end", F.col("views") + F.col("lost_views"), F.col("clicks") + F.col("lost_clicks"))
+    assert summed.count() == emitted.count() > 0 and summed.exceptAll(everything).count() == 0
+
+
+def test_results_keep_coming_while_a_partition_is_silent(spark):
+    folder = tables_dir("sf0.001")
+    bounds = stream_bounds(duck(folder), table="regional_messages")
+    rows = streams.stream_idle_partition(spark, folder).collect()
+    problems = check_stream_rows([(r.campaign_id, _ms(r.window_end), r.views, r.clicks) for r in rows], bounds)
+    assert not problems, problems[:10]
+    assert max(r.window_end for r in rows) > dt.datetime(2026, 3, 2, 9, 8)
+
+
+def test_only_messages_after_the_start_count(spark):
+    folder = tables_dir("sf0.001")
+    con = duck(folder)
+    con.execute("CREATE VIEW later AS SELECT * FROM ad_messages WHERE \"timestamp\" >= '2026-03-02 09:05:00'")
+    rows = streams.ctr_from_latest(spark, folder).collect()
+    problems = check_stream_rows([(r.campaign_id, _ms(r.window_end), r.views, r.clicks) for r in rows], stream_bounds(con, table="later"))
+    assert rows and not problems, problems[:10]
+
+
+def test_a_job_from_the_latest_message_resumes_where_it_stopped(spark, tmp_path):
+    # Messages made up for this test: one before the job's first start, one between its runs.
+    from adpulse.sources.tables import MESSAGE_SCHEMA
+    from adpulse.sources.topics import read_stream, write_file_topic
+    from adpulse.streaming.capture import start_delivery
+
+    topic, sink, checkpoint = (f"{tmp_path}/{name}" for name in ("topic", "sink", "checkpoint"))
+    for offset in range(3):
+        message = (bytearray(b"x"), "t", 0, offset, dt.datetime(2026, 1, 1, 0, offset))
+        write_file_topic(spark.createDataFrame([message], MESSAGE_SCHEMA), topic)
+        if offset != 1:
+            streams.stream_ctr_jobs.run(start_delivery(read_stream(spark, topic, starting="latest", checkpoint=checkpoint), sink, checkpoint))
+    assert sorted(r.offset for r in spark.read.schema(MESSAGE_SCHEMA).parquet(sink).collect()) == [1, 2]
+
+
+def test_captured_messages_stay_whole(spark, tmp_path):
+    # Values made up for this test.
+    from adpulse.sources.tables import MESSAGE_SCHEMA
+    from adpulse.sources.topics import read_stream, write_file_topic
+    from adpulse.streaming import capture
+
+    values = ["a\nb", "\n", "", " a\r", "\x1e41", '{"a": "b\\n"}', "é\n日本", "a\nb"]
+    rows = [(bytearray(v.encode()), "t", 0, k, dt.datetime(2026, 1, 1)) for k, v in enumerate(values)]
+    write_file_topic(spark.createDataFrame([*rows, (None, "t", 0, 99, dt.datetime(2026, 1, 1))], MESSAGE_SCHEMA), f"{tmp_path}/topic")
+    streams.stream_ctr_jobs.run(capture.start_capture(read_stream(spark, f"{tmp_path}/topic"), f"{tmp_path}/archive", f"{tmp_path}/checkpoint"))
+    assert sorted(r.value for r in capture.read_capture(spark, f"{tmp_path}/archive").collect()) == sorted(values)
+
+
+def test_reconciliation_with_a_recount(spark, monkeypatch):
+    from adpulse.plans.ctr_sql import WINDOW_COUNTS_SQL
+
+    folder, runs = tables_dir("sf0.01"), []
+    make = streams.run_folder
+    monkeypatch.setattr(streams, "run_folder", lambda *args: runs.append(make(*args)) or runs[-1])
+    rows = streams.ctr_reconciliation(spark, folder).collect()
+    con = duck(folder)
+    full = {(r[0], r[2]): r[3:5] for r in con.execute(WINDOW_COUNTS_SQL).fetchall()}
+    assert {(r.campaign_id, r.window_end): (r.full_views, r.full_clicks) for r in rows} == full and len(rows) == len(full)
+    bounds = stream_bounds(con)
+    for r in rows:
+        low = bounds.get((r.campaign_id, _ms(r.window_end)))
+        found = (r.stream_views, r.stream_clicks)
+        assert (r.status == "open") == (low is None)
+        assert r.status == ("open" if low is None else "lost" if r.stream_views is None else "equal" if found == (r.full_views, r.full_clicks) else "short")
+        if low and low[:4:2] == low[1:4:2] and low[4]:
+            assert r.status == "equal"
+    wrong = sorted((r.campaign_id or "", r.full_views, r.full_clicks) for r in rows if r.status in ("short", "lost"))
+    sent = streams.stream_ctr_jobs.read_result_sink(spark, f"{runs[0]}/corrections").collect()
+    assert wrong and sorted((r.campaign_id or "", r.views, r.clicks) for r in sent) == wrong

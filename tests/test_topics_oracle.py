@@ -15,6 +15,7 @@ CASES = [
     (plans.catalog_check, sql.CATALOG_CHECK_SQL),
     (plans.result_dedup, sql.RESULT_DEDUP_SQL),
     (plans.engine_result_diff, sql.ENGINE_RESULT_DIFF_SQL),
+    (plans.ad_performance, sql.AD_PERFORMANCE_SQL),
 ]
 
 

@@ -10,7 +10,6 @@ Words recur, so a batch's distinct words are scored once and their scores summed
 
 from __future__ import annotations
 
-import math
 from collections import Counter, defaultdict
 from dataclasses import dataclass
 

@@ -1,12 +1,13 @@
-"""Checking streamed CTR results against a full recount of the topic."""
+"""Checking CTR results: a stream against a full recount, one decoder against the other."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adpulse.functions.events import interval_ms, window_time
+from adpulse.functions.events import ctr, decode_event_struct, expand_once, interval_ms, message_text, tumbling_window, window_time
 from adpulse.operators import ctr as ctr_ops
+from adpulse.operators import decode
 
 
 def reconcile(streamed: DataFrame, events: DataFrame, size: str = ctr_ops.WINDOW_SIZE,
@@ -37,3 +38,28 @@ def corrections(checked: DataFrame, style: str = "snake") -> DataFrame:
         "campaign_id", "window_end", F.col("full_views").alias("views"), F.col("full_clicks").alias("clicks"),
         F.col("full_ctr").alias("ctr"), "min_insertion_time_ms")
     return ctr_ops.to_messages(ctr_ops.format_results(ctr_ops.stamp_results(wrong), style))
+
+
+def compare_decoders(messages: DataFrame, size: str = ctr_ops.WINDOW_SIZE) -> DataFrame:
+    """What each campaign and window holds by the permissive and by the strict decoder.
+
+    One row per window of the permissive count. ``status`` is ``missing`` if the strict decoder keeps
+    none of its events, ``differ`` if views or clicks change, else ``equal``. Both counts come
+    from one aggregation over one scan.
+    """
+    lenient = messages.select("value", expand_once(F.struct(decode_event_struct(message_text("value")).alias("event"))))
+    both = decode.classify_events(lenient, keep=("event",)).select("event.*", F.col("reason").isNull().alias("kept"))
+
+    def counts(side: str, when) -> list:
+        return [F.count_if(when).alias(f"{side}_events"), F.count_if(when & (F.col("event_type") == "view")).alias(f"{side}_views"),
+                F.count_if(when & (F.col("event_type") == "click")).alias(f"{side}_clicks")]
+
+    found = (both.withColumn("window_time", window_time("event_time_ns"))
+             .groupBy("campaign_id", tumbling_window("window_time", size).alias("window"))
+             .agg(*counts("lenient", F.lit(True)), *counts("strict", F.col("kept"))))
+    same = (F.col("strict_views") == F.col("lenient_views")) & (F.col("strict_clicks") == F.col("lenient_clicks"))
+    return found.select(
+        "campaign_id", F.col("window.end").alias("window_end"), "lenient_events", "lenient_views", "lenient_clicks",
+        ctr("lenient_clicks", "lenient_views").alias("lenient_ctr"), "strict_events", "strict_views", "strict_clicks",
+        F.when(F.col("strict_events") > 0, ctr("strict_clicks", "strict_views", "zero")).alias("strict_ctr"),
+        F.when(F.col("strict_events") == 0, "missing").when(same, "equal").otherwise("differ").alias("status"))

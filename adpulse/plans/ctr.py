@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from adpulse.operators import ctr as ctr_ops
 from adpulse.operators import decode
+from adpulse.operators.reconcile import compare_decoders
 from adpulse.session import use_utc
 from adpulse.sources.tables import read_messages
 
@@ -43,3 +44,9 @@ def windowed_ctr_zero(spark: SparkSession, tables_dir: str, size: str = ctr_ops.
     """CTR per campaign and window, 0.0 where a window has no views."""
     use_utc(spark)
     return ctr_ops.windowed_ctr(decoded_events(spark, tables_dir), size, "zero")
+
+
+def engine_switch_check(spark: SparkSession, tables_dir: str, size: str = ctr_ops.WINDOW_SIZE) -> DataFrame:
+    """Which campaign windows change when the strict CTR job replaces the permissive one."""
+    use_utc(spark)
+    return compare_decoders(read_messages(spark, tables_dir, "ad_messages"), size)

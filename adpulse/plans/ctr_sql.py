@@ -95,3 +95,21 @@ SELECT campaign_id, window_start, window_end, views, clicks,
        CASE WHEN views = 0 THEN 0.0 ELSE clicks::DOUBLE / views END AS ctr, min_insertion_time_ms
 FROM counts
 """
+
+# Each window counted over all messages, and over those that pass strict validation.
+ENGINE_SWITCH_CHECK_SQL = DECODED_EVENTS_SQL + """
+, e AS (
+  SELECT campaign_id, event_type, (""" + STRICT_REASON_SQL + """) IS NULL AS kept,
+         event_time_ns - (event_time_ns % 10000000000 + 10000000000) % 10000000000 AS start_ns
+  FROM ev WHERE event_time_ns IS NOT NULL
+), c AS (
+  SELECT campaign_id, make_timestamp(start_ns // 1000 + 10000000) AS window_end, count(*) AS le,
+         count(*) FILTER (event_type = 'view') AS lv, count(*) FILTER (event_type = 'click') AS lc, count(*) FILTER (kept) AS se,
+         count(*) FILTER (kept AND event_type = 'view') AS sv, count(*) FILTER (kept AND event_type = 'click') AS sc
+  FROM e GROUP BY campaign_id, start_ns
+)
+SELECT campaign_id, window_end, le, lv, lc, CASE WHEN lv > 0 THEN lc / lv END, se, sv, sc,
+       CASE WHEN se = 0 THEN NULL WHEN sv = 0 THEN 0.0 ELSE sc / sv END,
+       CASE WHEN se = 0 THEN 'missing' WHEN sv <> lv OR sc <> lc THEN 'differ' ELSE 'equal' END
+FROM c
+"""

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adpulse.plans.latency import full_reports
-from adpulse.session import checkpoint_root, run_folder, use_utc
-from adpulse.sources.reports import compare_engines, read_reports, summarize_reports, write_reports
+from adpulse.operators.gaps import run_reports
+from adpulse.plans.latency import full_reports, samples
+from adpulse.session import checkpoint_root, materialize, run_folder, use_utc
+from adpulse.sources.reports import compare_engines, read_reports, summarize_reports, write_reports, write_run_reports
 from adpulse.sources.tables import read_table
 
 
@@ -46,3 +47,16 @@ def engine_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The two engines' latency load by load, from the saved benchmark reports."""
     use_utc(spark)
     return compare_engines(read_table(spark, tables_dir, "saved_reports"))
+
+
+def save_run_reports(spark: SparkSession, tables_dir: str, folder: str) -> DataFrame:
+    """Compute the latency report of each benchmark run and save it as a JSON document."""
+    use_utc(spark)
+    reports = materialize(run_reports(samples(spark, tables_dir, ("topic", "generation_ms", "insertion_ms"))))
+    write_run_reports(reports, folder)
+    return reports
+
+
+def run_latency_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latency of each benchmark run held in a result topic, apart from earlier runs."""
+    return save_run_reports(spark, tables_dir, run_folder(spark, "run-reports") + "/reports")

@@ -1,4 +1,6 @@
-"""Reference SQL (DuckDB dialect) for the saved-report listing."""
+"""Reference SQL (DuckDB dialect) for saved and computed latency reports."""
+
+from adpulse.plans.latency_sql import RESULT_RECORDS_SQL
 
 REPORT_SUMMARY_SQL = """
 WITH docs AS (
@@ -81,3 +83,27 @@ ENGINE_COMPARISON_SQL = "WITH reports AS (" + REPORT_SUMMARY_SQL + """), named A
 )
 SELECT *, CASE WHEN spark_mean <> 0 THEN flink_mean / spark_mean END AS mean_ratio FROM sides
 """
+
+# Runs of a result topic, split where no result was generated for over 30 s.
+RUN_LATENCY_REPORT_SQL = RESULT_RECORDS_SQL + """
+, starts AS (
+  SELECT topic, generation_ms, insertion_ms, latency_ms,
+         coalesce(generation_ms - lag(generation_ms) OVER (PARTITION BY topic ORDER BY generation_ms) > 30000, true) AS apart
+  FROM samples
+), numbered AS (
+  SELECT *, sum(apart::INT) OVER (PARTITION BY topic ORDER BY generation_ms) AS run FROM starts
+), runs AS (
+  SELECT topic, run, min(generation_ms) AS start_ms, max(generation_ms) AS end_ms FROM numbered GROUP BY topic, run
+), earlier AS (
+  SELECT *, lag(end_ms) OVER (PARTITION BY topic ORDER BY run) AS ended_before FROM runs
+), marked AS (
+  SELECT topic, run, start_ms, end_ms, coalesce(insertion_ms <= ended_before, false) AS carried, latency_ms
+  FROM numbered JOIN earlier USING (topic, run)
+), r AS (
+  SELECT topic, run, start_ms, end_ms, count(*) FILTER (carried) AS carried, count(*) FILTER (NOT carried) AS n,
+         avg(latency_ms) FILTER (NOT carried) AS mean, list_sort(list(latency_ms) FILTER (NOT carried)) AS l
+  FROM marked GROUP BY ALL
+)
+SELECT topic, run::BIGINT, start_ms, end_ms, carried, n, mean, l[1], l[n], l[n * 50 // 100 + 1], l[n * 95 // 100 + 1], l[n * 99 // 100 + 1]
+FROM r
+"""

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from adpulse.operators import profiles
 from adpulse.operators import results as res
+from adpulse.operators.gaps import silences
 from adpulse.plans.ctr import decoded_events
 from adpulse.plans.latency import MESSAGE_ROW, normalized_results
 from adpulse.session import use_utc
@@ -25,6 +26,12 @@ def all_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
         read_messages(spark, tables_dir, "result_messages"))
 
 
+def input_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All input topics as one message table."""
+    return read_messages(spark, tables_dir, "ad_messages").unionByName(
+        read_messages(spark, tables_dir, "regional_messages"))
+
+
 def topic_snapshot(spark: SparkSession, tables_dir: str, end_offsets: Mapping | None = None) -> DataFrame:
     """Result topics from the beginning as a bounded table, below optional end offsets."""
     use_utc(spark)
@@ -78,3 +85,9 @@ def ad_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How every ad of the catalogue performs, ads without events included."""
     use_utc(spark)
     return profiles.ad_performance(decoded_events(spark, tables_dir), read_table(spark, tables_dir, "ad_catalog"))
+
+
+def partition_silences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each input partition fell silent, and how many of its events came in too late for it."""
+    use_utc(spark)
+    return silences(input_messages(spark, tables_dir))

@@ -124,3 +124,18 @@ SELECT c.campaign_id, c.ad_id, count(*) FILTER (event_type = 'view') AS views, c
        CASE WHEN count(*) FILTER (event_type = 'view') > 0 THEN count(*) FILTER (event_type = 'click') / count(*) FILTER (event_type = 'view') END AS ctr
 FROM ad_catalog c LEFT JOIN ev USING (ad_id) GROUP BY c.campaign_id, c.ad_id
 """
+
+# Pauses of over a second between a partition's messages, and its events of that time that came over 5 s late.
+PARTITION_SILENCES_SQL = DECODED_EVENTS_SQL.replace(
+    "FROM ad_messages", "FROM (SELECT * FROM ad_messages UNION ALL SELECT * FROM regional_messages)") + """
+, t AS (SELECT topic, "partition", epoch_us("timestamp") AS at_us, event_time_ns // 1000 AS event_us FROM ev
+), pauses AS (
+  SELECT topic, "partition", at_us AS since, lead(at_us) OVER (PARTITION BY topic, "partition" ORDER BY at_us) AS until FROM t
+), silent AS (
+  SELECT * FROM pauses WHERE coalesce(until, (SELECT max(at_us) FROM t)) - since > 1000000
+)
+SELECT topic, "partition", make_timestamp(since), make_timestamp(until),
+       (SELECT count(*) FROM t WHERE t.topic = silent.topic AND t."partition" = silent."partition"
+          AND event_us >= since AND event_us < until AND at_us - event_us > 5000000)
+FROM silent
+"""

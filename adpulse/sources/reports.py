@@ -51,6 +51,12 @@ def write_reports(reports: DataFrame, folder: str) -> None:
      .option("lineSep", "\n").text(folder))
 
 
+def write_run_reports(reports: DataFrame, folder: str) -> None:
+    """Write one indented JSON document per benchmark run under ``folder/topic=<topic>/run=<n>/``."""
+    docs = reports.select("topic", "run", F.to_json(F.struct(*reports.columns), {"pretty": "true"}).alias("document"))
+    (docs.repartition("topic", "run").write.partitionBy("topic", "run").option("lineSep", "\n").text(folder))
+
+
 def read_reports(spark: SparkSession, path: str) -> DataFrame:
     """Load saved report documents (indented or one-line) with the nested schema."""
     return (spark.read.schema(REPORT_SCHEMA).option("multiLine", "true").json(path)

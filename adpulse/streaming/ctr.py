@@ -70,6 +70,22 @@ def partitioned_ctr_stream(partitions: Sequence[DataFrame], size: str = ctr_ops.
     return ctr_ops.windowed_ctr(reduce(DataFrame.unionByName, timed), size, time_col="window_time")
 
 
+def trusted_ctr_stream(messages: DataFrame, catalog: DataFrame, size: str = ctr_ops.WINDOW_SIZE,
+                       delay: str = ctr_ops.WATERMARK_DELAY) -> DataFrame:
+    """CTR per campaign and window in which an event counts once, for the campaign that owns its ad.
+
+    Messages of the same bytes are one event. They share their event time, so Spark forgets
+    an event as soon as the watermark has passed it. Events of ads that ``catalog`` lacks
+    move the watermark on but belong to no campaign.
+    """
+    events = decode.parse_events(messages, keep=("value",)).withColumn("window_time", window_time("event_time_ns"))
+    once = (events.where(F.col("window_time").isNotNull()).withWatermark("window_time", delay)
+            .withColumn("bytes_sha256", F.sha2("value", 256)).drop("value", "campaign_id")
+            .dropDuplicates(["bytes_sha256", "window_time"]))
+    owned = once.join(catalog.select("ad_id", "campaign_id"), "ad_id")
+    return ctr_ops.windowed_ctr(owned, size, time_col="window_time")
+
+
 def result_messages(results: DataFrame, style: str = "snake") -> DataFrame:
     """Stamp results with the emission clock and encode them as JSON ``value`` messages.
 

@@ -12,6 +12,7 @@ CASES = [
     (plans.window_counts, ctr_sql.WINDOW_COUNTS_SQL),
     (plans.windowed_ctr, ctr_sql.WINDOWED_CTR_SQL),
     (plans.windowed_ctr_zero, ctr_sql.WINDOWED_CTR_ZERO_SQL),
+    (plans.engine_switch_check, ctr_sql.ENGINE_SWITCH_CHECK_SQL),
 ]
 
 

@@ -1,6 +1,7 @@
 """Clean ingestion, incremental CTR merging and line files."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from adpulse.plans import ctr_sql, ingest, merge
 from adpulse.streaming.ingest import read_events, read_quarantine
@@ -36,6 +37,40 @@ def test_reapplied_increment_changes_nothing(spark, tmp_path):
     assert sorted(merge.read_merged(spark, table).collect(), key=repr) == before
 
 
+def test_overlapping_increments_count_each_message_once(spark, tmp_path):
+    folder, table = tables_dir("sf0.001"), str(tmp_path / "merge")
+    messages = spark.read.parquet(f"{folder}/ad_messages.parquet")
+    for start, end in ((200, 500), (0, 250), (100, 600), (400, 10**9), (0, 10**9)):
+        merge.apply_increment(spark, table, messages, "ad-events", 0, start, end)
+    con = duck(folder)
+    con.execute('CREATE OR REPLACE VIEW ad_messages AS SELECT * FROM read_parquet(\'' + folder + '/ad_messages.parquet\') WHERE "partition" = 0')
+    assert_same_rows(merge.read_merged(spark, table), con, ctr_sql.WINDOWED_CTR_SQL)
+
+
+def test_increments_leave_other_days_alone(spark, tmp_path):
+    # Events made up for this test: two on one day, one on the next.
+    day = 86_400 * 10**9
+    rows = [(bytearray(f'{{"campaign_id": "c", "event_type": "view", "event_time_ns": {t}}}'.encode()), "t", 0, k)
+            for k, t in enumerate((5, day + 5, 7))]
+    messages, table = spark.createDataFrame(rows, "value binary, topic string, partition int, offset bigint").withColumn(
+        "timestamp", F.lit("2026-01-01").cast("timestamp")), str(tmp_path / "merge")
+
+    def files():
+        return set(merge.read_merged(spark, table).inputFiles())
+
+    merge.apply_increment(spark, table, messages, "t", 0, 0, 2)
+    before = files()
+    merge.apply_increment(spark, table, messages, "t", 0, 1, 3)
+    assert len(before & files()) == 1 and len(files()) == 2
+    assert sorted(r.views for r in merge.read_merged(spark, table).collect()) == [1, 2]
+
+
+@pytest.mark.parametrize("applied,left", [([], [(3, 9)]), ([(0, 3), (9, 12)], [(3, 9)]), ([(4, 5), (5, 7)], [(3, 4), (7, 9)]),
+                                          ([(0, 20)], []), ([(6, 20), (1, 4)], [(4, 6)])])
+def test_offsets_left_to_apply(applied, left):
+    assert merge.uncovered(3, 9, applied) == left
+
+
 def test_jsonl_scan_round_trip(spark):
     folder = tables_dir("sf0.01")
     got = ingest.jsonl_scan(spark, folder)

@@ -108,3 +108,13 @@ def test_engines_are_compared_over_all_samples(spark):
              ("steady_100_spark_x.json", body(1, 1, 1)), ("b_spark.json", "{"), ("c_spark.json.bak", body(1, 1, 1))]
     found = {r.load: tuple(r)[1:] for r in compare_engines(spark.createDataFrame(files, "file_name string, body string")).collect()}
     assert found == {"steady_100": (2, 4, 17.5, 9.0, 1, 2, 35.0, 1.0, 2.0), "a_flink": (1, 2, 1.0, 1.0, 0, 0, None, None, None)}
+
+
+@pytest.mark.parametrize("scale", ["sf0.1", "odd"])
+def test_run_reports_match_reference_sql(spark, tmp_path, scale):
+    from adpulse.plans.reports_sql import RUN_LATENCY_REPORT_SQL
+
+    reports = plans.save_run_reports(spark, tables_dir(scale), f"{tmp_path}/runs")
+    assert_same_rows(reports, duck(tables_dir(scale)), RUN_LATENCY_REPORT_SQL)
+    saved = [json.load(open(path)) for path in glob.glob(f"{tmp_path}/runs/topic=*/run=*/*.txt")]
+    assert sorted((d["topic"], d["run"], d["sample_count"]) for d in saved) == sorted((r.topic, r.run, r.sample_count) for r in reports.collect())

@@ -186,3 +186,39 @@ def test_reconciliation_with_a_recount(spark, monkeypatch):
     wrong = sorted((r.campaign_id or "", r.full_views, r.full_clicks) for r in rows if r.status in ("short", "lost"))
     sent = streams.stream_ctr_jobs.read_result_sink(spark, f"{runs[0]}/corrections").collect()
     assert wrong and sorted((r.campaign_id or "", r.views, r.clicks) for r in sent) == wrong
+
+
+# Each event once, at its first arrival, for the campaign that the catalogue gives its ad.
+TRUSTED_MESSAGES = """
+CREATE TABLE trusted AS
+WITH inputs AS (SELECT * FROM ad_messages UNION ALL SELECT * FROM regional_messages),
+firsts AS (SELECT value, any_value(topic) AS topic, any_value("partition") AS "partition", any_value("offset") AS "offset",
+                  min("timestamp") AS "timestamp" FROM inputs WHERE value IS NOT NULL GROUP BY value),
+objects AS (SELECT *, CASE WHEN json_valid(decode(value)) THEN decode(value)::JSON END AS j FROM firsts)
+SELECT encode(json_merge_patch(j, json_object('campaign_id', coalesce(c.campaign_id, 'unknown')))::VARCHAR) AS value, o.* EXCLUDE (value, j)
+FROM objects o LEFT JOIN ad_catalog c ON c.ad_id = json_extract_string(j, '$.ad_id') WHERE json_type(j) = 'OBJECT'
+"""
+
+
+def test_trusted_stream_counts_each_event_once_for_its_ads_campaign(spark):
+    folder = tables_dir("sf0.001")
+    con = duck(folder)
+    con.execute(TRUSTED_MESSAGES)
+    bounds = {k: b for k, b in stream_bounds(con, table="trusted").items() if k[0] != "unknown"}
+    rows = streams.clean_ctr_stream(spark, folder).collect()
+    problems = check_stream_rows([(r.campaign_id, _ms(r.window_end), r.views, r.clicks) for r in rows], bounds)
+    assert rows and not problems, problems[:10]
+
+
+def test_live_latency(spark):
+    rows = streams.live_rate_latency(spark, tables_dir("sf0.001"), rates=(50, 200), seconds=45).collect()
+    assert sorted(r.events_per_second for r in rows) == [50, 200]
+    for r in rows:
+        assert r.window_count >= 1 and r.min >= 5000 and r.min <= r.median <= r.max and 10_000 <= r.mean <= 20_000
+
+
+def test_ads_are_numbered_without_gaps(spark):
+    from adpulse.streaming.live import numbered
+
+    catalog = spark.read.parquet(f"{tables_dir('sf0.001')}/ad_catalog.parquet")
+    assert sorted(r.ad_no for r in numbered(catalog).collect()) == list(range(catalog.count()))

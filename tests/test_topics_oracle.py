@@ -16,6 +16,7 @@ CASES = [
     (plans.result_dedup, sql.RESULT_DEDUP_SQL),
     (plans.engine_result_diff, sql.ENGINE_RESULT_DIFF_SQL),
     (plans.ad_performance, sql.AD_PERFORMANCE_SQL),
+    (plans.partition_silences, sql.PARTITION_SILENCES_SQL),
 ]
 
 

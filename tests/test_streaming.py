@@ -128,13 +128,15 @@ def test_results_keep_coming_while_a_partition_is_silent(spark):
     assert max(r.window_end for r in rows) > dt.datetime(2026, 3, 2, 9, 8)
 
 
-def test_only_messages_after_the_start_count(spark):
-    folder = tables_dir("sf0.001")
+def test_only_messages_after_the_start_count(spark, monkeypatch):
+    folder, files, land = tables_dir("sf0.001"), [], streams.replay_topic
+    monkeypatch.setattr(streams, "replay_topic", lambda *args, **more: files.append(land(*args, **more)))
     con = duck(folder)
     con.execute("CREATE VIEW later AS SELECT * FROM ad_messages WHERE \"timestamp\" >= '2026-03-02 09:05:00'")
     rows = streams.ctr_from_latest(spark, folder).collect()
     problems = check_stream_rows([(r.campaign_id, _ms(r.window_end), r.views, r.clicks) for r in rows], stream_bounds(con, table="later"))
     assert rows and not problems, problems[:10]
+    assert files[0] > 20  # no task writes all that the topic holds at the start
 
 
 def test_a_job_from_the_latest_message_resumes_where_it_stopped(spark, tmp_path):

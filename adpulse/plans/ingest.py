@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adpulse.plans.streams import replay_topic
+from adpulse.plans.streams import FILE_OFFSETS, replay_topic
 from adpulse.session import run_folder, use_utc
 from adpulse.sources.tables import read_messages, read_table
 from adpulse.sources.text import scan_lines, write_line_files
@@ -24,7 +24,8 @@ def ingest_topic(spark: SparkSession, tables_dir: str, folder: str) -> tuple[str
     first, last = broker_time_range(read_messages(spark, tables_dir, "ad_messages"))
     middle = first + (last - first) / 2
     for start, stop in ((None, middle), (middle, None)):
-        replay_topic(spark, tables_dir, "ad_messages", topic, slice_by="60 seconds", start=start, stop=stop)
+        replay_topic(spark, tables_dir, "ad_messages", topic, slice_by="60 seconds", start=start, stop=stop,
+                     max_offsets=FILE_OFFSETS)
         run(ingest.start_ingest(read_stream(spark, topic, max_per_trigger=4), events, quarantine, checkpoint))
     return events, quarantine
 

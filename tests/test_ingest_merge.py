@@ -21,6 +21,13 @@ def test_ingest_splits_every_message_once(spark, tmp_path):
                      ctr_sql.INGEST_QUARANTINE_SQL)
 
 
+def test_ingest_reads_files_of_bounded_size(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(ingest, "FILE_OFFSETS", 100)
+    ingest.ingest_topic(spark, tables_dir("sf0.001"), str(tmp_path))
+    files = spark.read.parquet(f"{tmp_path}/topic").groupBy("_metadata.file_path").count().collect()
+    assert max(f["count"] for f in files) <= 100
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_incremental_merge_equals_whole_topic(spark, scale):
     folder = tables_dir(scale)

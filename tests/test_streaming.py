@@ -58,6 +58,14 @@ def test_stream_source_delivers_each_message_once(spark):
     assert_same_rows(streams.stream_source(spark, folder), duck(folder), STREAM_SOURCE_SQL)
 
 
+def test_stream_source_reads_files_of_bounded_size(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(streams, "FILE_OFFSETS", 50)
+    monkeypatch.setattr(streams, "run_folder", lambda *_: str(tmp_path))
+    total = spark.read.parquet(f"{tables_dir('sf0.001')}/ad_messages.parquet").count()
+    assert streams.stream_source(spark, tables_dir("sf0.001"), max_files_per_trigger=20).count() == total
+    assert max(r["count"] for r in spark.read.parquet(f"{tmp_path}/topic").groupBy("_metadata.file_path").count().collect()) <= 50
+
+
 def test_topic_capture_archives_each_message_once(spark):
     from adpulse.plans.topics_sql import TOPIC_CAPTURE_SQL
     from tests.conftest import assert_same_rows

@@ -89,7 +89,8 @@ def apply_increment(spark: SparkSession, table: str, messages: DataFrame, topic:
     for low, high in fresh:
         wanted = wanted | ((F.col("offset") >= low) & (F.col("offset") < high))
     rows = messages.where((F.col("topic") == F.lit(topic)) & (F.col("partition") == F.lit(partition)) & wanted)
-    partial = materialize(ctr_ops.window_counts(decode.parse_events(rows), size))
+    # Neighbouring offsets lie in few files, so the messages are spread before they are decoded.
+    partial = materialize(ctr_ops.window_counts(decode.parse_events(rows.repartition("offset")), size))
     day = F.to_date("window_start").alias("day")
     touched = [r.day for r in partial.select(day).distinct().collect()]  # one row per day of the increment
     if touched:

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from adpulse.plans import ctr_sql, ingest, merge
+from adpulse.session import conf_override
 from adpulse.streaming.ingest import read_events, read_quarantine
 from tests.conftest import assert_same_rows, duck, tables_dir
 
@@ -44,6 +45,15 @@ def test_reapplied_increment_changes_nothing(spark, tmp_path):
     assert sorted(merge.read_merged(spark, table).collect(), key=repr) == before
 
 
+def test_messages_of_one_file_are_decoded_by_several_tasks(spark, monkeypatch, tmp_path):
+    decoded, parse = [], merge.decode.parse_events
+    monkeypatch.setattr(merge.decode, "parse_events", lambda rows: decoded.append(rows) or parse(rows))
+    messages = spark.read.parquet(f"{tables_dir('sf0.001')}/ad_messages.parquet")
+    merge.apply_increment(spark, str(tmp_path / "merge"), messages, "ad-events", 0, 0, 300)
+    with conf_override(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assert decoded[0].select(F.spark_partition_id()).distinct().count() > 1
+
+
 def test_overlapping_increments_count_each_message_once(spark, tmp_path):
     folder, table = tables_dir("sf0.001"), str(tmp_path / "merge")
     messages = spark.read.parquet(f"{folder}/ad_messages.parquet")

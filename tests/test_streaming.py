@@ -136,6 +136,26 @@ def test_results_keep_coming_while_a_partition_is_silent(spark):
     assert max(r.window_end for r in rows) > dt.datetime(2026, 3, 2, 9, 8)
 
 
+def test_partitions_of_a_topic_are_read_together_by_all_cores(spark, monkeypatch, tmp_path):
+    # Messages made up for this test: one busy slice of broker time with two partitions.
+    from pyspark.sql import functions as F
+
+    event = F.format_string('{"user_id": "%s", "campaign_id": "c", "event_type": "view", "event_time_ns": 1772442000000000000}',
+                            F.sha2(F.col("id").cast("string"), 256))
+    (spark.range(60_000).select(event.cast("binary").alias("value"), F.lit("t").alias("topic"), (F.col("id") % 2).cast("int").alias("partition"),
+                                F.col("id").alias("offset"), F.lit(dt.datetime(2026, 3, 2, 9)).alias("timestamp"))
+     .write.parquet(f"{tmp_path}/regional_messages.parquet"))
+    queries, topics, wait, land = [], [], streams.stream_ctr_jobs.run, streams.replay_topic
+    monkeypatch.setattr(streams, "replay_topic", lambda s, d, t, folder: topics.append(folder) or land(s, d, t, folder))
+    monkeypatch.setattr(streams.stream_ctr_jobs, "run", lambda query: queries.append(wait(query)))
+    streams.stream_idle_partition(spark, str(tmp_path))
+    progress = [p for p in queries[0].recentProgress if p["numInputRows"]]
+    assert len(progress) == 1 and len(progress[0]["sources"]) == 1
+    assert progress[0]["numInputRows"] < 1.5 * 60_000  # a partition's stream skips the others' messages
+    with streams.conf_override(spark, streams.stream_ctr_jobs.SMALL_SPLITS):
+        assert spark.read.parquet(topics[0]).rdd.getNumPartitions() > 1
+
+
 def test_only_messages_after_the_start_count(spark, monkeypatch):
     folder, files, land = tables_dir("sf0.001"), [], streams.replay_topic
     monkeypatch.setattr(streams, "replay_topic", lambda *args, **more: files.append(land(*args, **more)))

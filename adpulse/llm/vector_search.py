op7_nearest_neighbours: guess the window width of a query, then confirm it

Symptom: Finding the nearest vectors took 1,945 CPU seconds per GB of embeddings, nearly all of it in Python.
Evidence: A profile of one block showed that each query counted collisions of all vectors at five window widths, laid out windows for all 18 widths, and read the whole block once more for its inner products.
Fix: The projections of up to 64 vectors say at which width to begin, and full counts at that width and its neighbour confirm it. Windows are laid out only for widths in use, and the products of 128 queries are one matrix product. The rows found are the same.
Effect: at 0.6 GB of input CPU 333 -> 198 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 19 -> 7 s, peak JVM execution memory of a task 70 -> 70 MB; at 6 GB of input CPU 8557 -> 3262 s, shuffle 4.75 -> 4.75 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 1.02 GB, longest task 161 -> 54 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 0.6 GB of input CPU 302 -> 249 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 18 -> 10 s, peak JVM execution memory of a task 70 -> 70 MB.

@@ -12,7 +12,8 @@ blocks is one group of work and keeps the best few for each query.
 from __future__ import annotations
 
 import math
-from bisect import bisect_left
+from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -25,8 +26,8 @@ NEAREST = 20
 BLOCK_VECTORS = 8192
 BLOCK_QUERIES = 4096
 
-#: Queries whose windows are laid out at once.
-WINDOW_QUERIES = 256
+#: Queries whose windows are laid out, and whose products are computed, at once.
+WINDOW_QUERIES = 128
 
 PROJECTIONS = 96
 COLLISIONS = 0.6  # share of the directions in which a vector must be near a query
@@ -36,6 +37,9 @@ WIDEN = 1.3
 VERIFY_SHARE = 0.1
 VERIFY_LEAST = 400
 
+#: Vectors of a block, at most, by which the width is guessed that a query needs.
+GUESS_VECTORS = 64
+
 
 class CollisionIndex:
     """Sorted projections of one block of vectors, and each vector's place in them."""
@@ -46,44 +50,57 @@ class CollisionIndex:
         points = np.hstack([points, np.sqrt(np.maximum(0, 1 - (points ** 2).sum(axis=1)))[:, None]])
         self.directions = np.random.default_rng(7).standard_normal((points.shape[1], PROJECTIONS))
         values = points @ self.directions
+        self.few = values[::-(-len(values) // GUESS_VECTORS)].copy()
         self.sorted = np.sort(values, axis=0).T.copy()
         order = np.argsort(values, axis=0, kind="stable").T
         self.place = np.empty(order.shape, np.min_scalar_type(len(vectors)))
         np.put_along_axis(self.place, order, np.arange(len(vectors), dtype=self.place.dtype)[None], axis=1)
         self.width = float(np.median(self.sorted[:, -1] - self.sorted[:, 0])) / 50 + 1e-9
 
-    def windows(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """First and last entries, by query, width and direction, of the windows around ``queries``.
-        The last width reaches over everything."""
-        at = queries / np.sqrt((queries ** 2).sum(axis=1))[:, None] @ self.directions[:-1]
-        farthest = max(np.abs(at - self.sorted[:, end]).max() for end in (0, -1))
-        widths = self.width * WIDEN ** np.arange(2 + max(0, math.ceil(math.log(farthest / self.width, WIDEN))))
-        shape = (len(queries), len(widths), PROJECTIONS)
-        low, high = np.empty(shape, np.int32), np.empty(shape, np.int32)
+    def windows(self, at: np.ndarray, width: float) -> tuple[np.ndarray, np.ndarray]:
+        """First entries and sizes, by query and direction, of the windows of one ``width`` around the projections ``at``."""
+        low, high = np.empty(at.shape, np.int64), np.empty(at.shape, np.int64)
         for k, values in enumerate(self.sorted):
-            low[:, :, k] = np.searchsorted(values, at[:, k, None] - widths)
-            high[:, :, k] = np.searchsorted(values, at[:, k, None] + widths, side="right")
-        return low, high
+            low[:, k] = np.searchsorted(values, at[:, k] - width)
+            high[:, k] = np.searchsorted(values, at[:, k] + width, side="right")
+        return low.astype(self.place.dtype), (high - low).astype(self.place.dtype)
 
-    def candidates(self, low: np.ndarray, high: np.ndarray) -> np.ndarray:
-        """Rows near a query in enough directions: its windows widen until there are enough of them."""
+    def candidates(self, queries: np.ndarray) -> Iterator[np.ndarray]:
+        """For each query, the rows near it in enough directions: its windows widen until there are enough of them."""
         n = len(self.vectors)
         wanted, need = min(n, max(VERIFY_LEAST, int(VERIFY_SHARE * n))), math.ceil(COLLISIONS * PROJECTIONS)
+        at = queries / np.sqrt((queries ** 2).sum(axis=1))[:, None] @ self.directions[:-1]
+        farthest = max(np.abs(at - self.sorted[:, end]).max() for end in (0, -1))
+        widths = self.width * WIDEN ** np.arange(2 + max(0, math.ceil(math.log(farthest / self.width, WIDEN))))
+        windows = cache(lambda w: self.windows(at, widths[w]))
 
-        def near(k: int) -> np.ndarray:
+        def near(q: int, w: int) -> np.ndarray:
+            low, size = windows(w)
             # A place below the window wraps around to a large number.
-            inside = self.place - low[k].astype(self.place.dtype)[:, None] < (high - low)[k].astype(self.place.dtype)[:, None]
+            inside = self.place - low[q][:, None] < size[q][:, None]
             return inside.view(np.uint8).sum(axis=0, dtype=np.uint8) >= need
 
-        # Wider windows hold all that narrower ones do, so the first width that is enough is found by halving.
-        return np.flatnonzero(near(bisect_left(range(len(low) - 1), wanted, key=lambda k: np.count_nonzero(near(k)))))
-
-
-def nearest_rows(index: CollisionIndex, ids: np.ndarray, rows: np.ndarray, query: np.ndarray, own: int, most: int) -> tuple[np.ndarray, np.ndarray]:
-    """Ids and inner products of the best ``most`` of ``rows``, ties to smaller ids, without the query's own."""
+        for q in range(len(queries)):
+            # The widths from which a few vectors are near tell where to begin. All vectors tell which width is
+            # the first that is enough; the last one reaches over everything.
+            reach = np.sort(np.partition(np.abs(self.few - at[q]), need - 1)[:, need - 1])
+            w = min(int(np.searchsorted(widths, reach[(len(reach) - 1) * wanted // n])), len(widths) - 1)
+            found = near(q, w)
+            if np.count_nonzero(found) >= wanted:
+                while w and np.count_nonzero(narrower := near(q, w - 1)) >= wanted:
+                    w, found = w - 1, narrower
+            while np.count_nonzero(found) < wanted:
+                w += 1
+                found = near(q, w)
+            yield np.flatnonzero(found)
+
+
+def nearest_rows(index: CollisionIndex, ids: np.ndarray, rows: np.ndarray, query: np.ndarray, rough: np.ndarray, own: int, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """Ids and inner products of the best ``most`` of ``rows``, ties to smaller ids, without the query's own.
+    ``rough`` has the products of all rows, as a fast product rounds them."""
     rows = rows[ids[rows] != own]
-    if len(rows) > most:  # those that a fast product, which may round otherwise, leaves in doubt
-        rough = (index.vectors @ query)[rows]
+    if len(rows) > most:  # those that the rough products leave in doubt
+        rough = rough[rows]
         least = np.partition(rough, -most)[-most]
         rows = rows[rough >= least - 1e-9 * np.abs(rough).max()]
     scores = (index.vectors[rows] * query).sum(axis=1)  # row by row, so that equal vectors score equally
@@ -119,8 +136,9 @@ def search(vectors: DataFrame, queries: DataFrame, most: int = NEAREST) -> DataF
         if not asks.all():
             index, known = CollisionIndex(points[~asks], largest), ids[~asks]
             for part in np.array_split(np.flatnonzero(asks), -(-int(asks.sum()) // WINDOW_QUERIES) or 1):
-                for k, low, high in zip(part.tolist(), *index.windows(points[part]), strict=True) if len(part) else ():
-                    near, scores = nearest_rows(index, known, index.candidates(low, high), points[k], ids[k], most)
+                products = points[part] @ index.vectors.T
+                for k, rows, rough in zip(part.tolist(), index.candidates(points[part]), products, strict=True) if len(part) else ():
+                    near, scores = nearest_rows(index, known, rows, points[k], rough, ids[k], most)
                     out.append((np.full(len(near), ids[k]), near, scores))
         columns = [np.concatenate(c) for c in zip(*out, strict=True)] if out else [np.zeros(0, int), np.zeros(0, int), np.zeros(0)]
         return pa.table(dict(zip(("query_id", "vec_id", "score"), columns, strict=True)))

@@ -273,6 +273,47 @@ def test_recall_of_nearest_vectors(spark):
     assert len(found) == 30 and np.mean(hits) >= 0.9
 
 
+def test_windows_widen_to_the_first_width_that_is_enough():
+    rng = np.random.default_rng(2)
+    loose, centre = rng.standard_normal((1500, 16)), rng.standard_normal(16)
+    points = np.vstack([loose, np.tile(loose[0], (600, 1)), centre + rng.standard_normal((600, 16)) / 50])
+    lengths = np.sqrt((points ** 2).sum(axis=1))
+    index = vector_search.CollisionIndex(points, lengths.max())
+    scaled = points / lengths.max()
+    values = np.hstack([scaled, np.sqrt(np.maximum(0, 1 - (scaled ** 2).sum(axis=1)))[:, None]]) @ index.directions
+    queries = np.vstack([loose[:20], points[1500:1502], points[-2:]])
+    for query, rows in zip(queries, index.candidates(queries), strict=True):
+        at, width = query / np.sqrt((query ** 2).sum()) @ index.directions[:-1], index.width
+        while len(near := np.flatnonzero((np.abs(values - at) <= width).sum(axis=1) >= 0.6 * 96)) < 400:
+            width *= 1.3
+        assert rows.tolist() == near.tolist()
+
+
+def test_windows_are_laid_out_only_for_widths_that_matter(monkeypatch):
+    points = np.random.default_rng(3).standard_normal((3000, 16))
+    points /= np.sqrt((points ** 2).sum(axis=1))[:, None]
+    index, widths = vector_search.CollisionIndex(points, 1.0), []
+    lay_out = index.windows
+    monkeypatch.setattr(index, "windows", lambda at, width: widths.append(width) or lay_out(at, width))
+    assert len(list(index.candidates(points[:100]))) == 100
+    assert len(widths) <= 5
+
+
+def test_nearest_vectors_of_repeated_rows_and_ids(spark):
+    rng = np.random.default_rng(4)
+    rows = [(i, [float(x) for x in rng.integers(-3, 4, 6)] + [1.0]) for i in range(60)]
+    rows += [rows[0], rows[1], (2, rows[3][1]), (70, rows[4][1]), (None, rows[5][1])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = vector_search.search(table, table.where("vec_id < 5 or vec_id is null"), 7).collect()
+    expected = []
+    for q in range(5):
+        asked = {tuple(v) for i, v in rows if i == q}
+        best = sorted((-sum(a * b for a, b in zip(v, w, strict=True)), i) for v in asked for i, w in rows if i not in (q, None))
+        expected += [(q, k, i, -s) for k, (s, i) in enumerate(best[:7], 1)]
+    assert sorted(map(tuple, found)) == expected
+    assert vector_search.search(table.limit(0), table).count() == vector_search.search(table, table.limit(0)).count() == 0
+
+
 def test_url_verdicts(spark):
     pages = spark.createDataFrame([(1, "http://WWW.Bad.net/x.html?utm_source=a#b"), (2, "http://bad.net/y"), (3, "https://a.b.org/es/1"),
                                    (4, "https://org/x"), (5, None), (6, "no address"), (1, "http://bad.net/x/")], "page_id long, url string")

ingest_events: keep less of a decoded batch between its two writes

Symptom: Ingestion spent much of its CPU time on the copy of each batch that it keeps for writing the event table and then the quarantine.
Evidence: On 914,434 messages the copy took 324 MB. It held the full text of valid messages, which neither table needs, and compressing the copy cost about as much CPU time as writing the tables.
Fix: Only rejected messages keep their text, and the short-lived copy isn't compressed. Both tables get the same rows.
Effect: at 1 GB of input CPU 1052 -> 788 s, shuffle 1.19 -> 1.19 GB, spill 0.00 -> 0.00 GB, read 5.02 -> 3.65 GB, longest task 24 -> 16 s, peak JVM execution memory of a task 570 -> 570 MB; at 6 GB of input CPU 3288 -> 2478 s, shuffle 7.12 -> 7.12 GB, spill 4.46 -> 4.46 GB, read 30.18 -> 21.97 GB, longest task 83 -> 76 s, peak JVM execution memory of a task 1107 -> 1107 MB; with hot keys, at 1 GB of input CPU 918 -> 838 s, shuffle 1.19 -> 1.19 GB, spill 0.00 -> 0.00 GB, read 5.02 -> 3.65 GB, longest task 18 -> 15 s, peak JVM execution memory of a task 570 -> 570 MB.

@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from adpulse.functions.events import EVENT_FIELDS
 from adpulse.operators import decode
+from adpulse.session import conf_override
 
 MESSAGE_COLUMNS = ("topic", "partition", "offset", "timestamp")
 
@@ -27,14 +28,19 @@ def _write_partitions(df: DataFrame, path: str, *partition_by: str) -> None:
 
 def ingest_batch(batch: DataFrame, batch_id: int, events_path: str, quarantine_path: str) -> None:
     """Split one batch of classified messages into the event and quarantine tables."""
-    tagged = batch.withColumn("batch_id", F.lit(batch_id)).persist()
+    # A decoded event takes the place of its text, so the text of valid messages isn't kept. The batch
+    # is read again at once and then let go: compressing it costs more than it saves.
+    text = F.when(F.col("reason").isNotNull(), F.col("value_text")).alias("value")
+    tagged = batch.select(*MESSAGE_COLUMNS, text, "reason", *EVENT_FIELDS, "event_time", F.lit(batch_id).alias("batch_id"))
+    with conf_override(batch.sparkSession, {"spark.sql.inMemoryColumnarStorage.compressed": "false"}):
+        tagged.persist()
     try:
         valid = tagged.where(F.col("reason").isNull()).select(
             *MESSAGE_COLUMNS, *EVENT_FIELDS, "event_time",
             F.date_trunc("hour", "event_time").alias("event_hour"), "batch_id")
         _write_partitions(valid, events_path, "event_hour", "batch_id")
         invalid = tagged.where(F.col("reason").isNotNull()).select(
-            *MESSAGE_COLUMNS, F.col("value_text").alias("value"), "reason", "batch_id")
+            *MESSAGE_COLUMNS, "value", "reason", "batch_id")
         _write_partitions(invalid, quarantine_path, "batch_id")
     finally:
         tagged.unpersist()

@@ -1,10 +1,15 @@
 """Clean ingestion, incremental CTR merging and line files."""
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
+from adpulse.operators import decode
 from adpulse.plans import ctr_sql, ingest, merge
 from adpulse.session import conf_override
+from adpulse.sources.tables import MESSAGE_SCHEMA
+from adpulse.streaming import ingest as stream_ingest
 from adpulse.streaming.ingest import read_events, read_quarantine
 from tests.conftest import assert_same_rows, duck, tables_dir
 
@@ -29,6 +34,45 @@ def test_ingest_reads_files_of_bounded_size(spark, monkeypatch, tmp_path):
     assert max(f["count"] for f in files) <= 100
 
 
+def event_text(n, spaces=0):
+    """A valid message, made up for these tests."""
+    return (f'{{"user_id": "u{n}", "ad_id": "a", "campaign_id": "c", "event_type": "view", {" " * spaces}'
+            f'"event_time_ns": {n}000000000, "insertion_time_ms": {n}000}}')
+
+
+def classified(spark, texts):
+    rows = [(t, "ads", 0, k, dt.datetime(2024, 1, 1)) for k, t in enumerate(texts)]
+    return decode.classify_events(spark.createDataFrame(rows, MESSAGE_SCHEMA))
+
+
+def test_ingest_does_not_keep_the_text_of_valid_messages(spark, monkeypatch, tmp_path):
+    write, kept = stream_ingest._write_partitions, []
+
+    def memory():
+        return sum(x.memSize() + x.diskSize() for x in spark._jsc.sc().getRDDStorageInfo())
+
+    monkeypatch.setattr(stream_ingest, "_write_partitions", lambda *args: write(*args) or kept.append(memory()))
+    before = memory()
+    batch = classified(spark, [event_text(n, spaces=100_000 + n).encode() for n in range(1, 41)])
+    stream_ingest.ingest_batch(batch, 0, f"{tmp_path}/events", f"{tmp_path}/quarantine")
+    assert 0 < kept[0] - before < 400_000
+    assert read_events(spark, f"{tmp_path}/events").count() == 40
+
+
+def test_ingest_batch_of_odd_and_repeated_messages(spark, tmp_path):
+    valid, unknown = event_text(5), event_text(6).replace("ad_id", "ad")
+    texts = [valid, None, valid, "", "no event", unknown, unknown, "{}"]
+    batch = classified(spark, [t if t is None else t.encode() for t in texts])
+    for _ in range(2):  # a batch that is replayed replaces its earlier rows
+        stream_ingest.ingest_batch(batch, 3, f"{tmp_path}/events", f"{tmp_path}/quarantine")
+    events = read_events(spark, f"{tmp_path}/events").select("offset", "user_id", "event_time_ns", "insertion_time_ms", "batch_id")
+    assert sorted(map(tuple, events.collect())) == [(k, "u5", 5_000_000_000, 5000, 3) for k in (0, 2)]
+    rejected = read_quarantine(spark, f"{tmp_path}/quarantine").select("offset", "value", "reason").collect()
+    null, broken, key, campaign = decode.REASONS[:4]
+    assert sorted(map(tuple, rejected)) == [(1, None, null), (3, "", broken), (4, "no event", broken), (5, unknown, key),
+                                            (6, unknown, key), (7, "{}", campaign)]
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_incremental_merge_equals_whole_topic(spark, scale):
     folder = tables_dir(scale)
